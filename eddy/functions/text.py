@@ -61,7 +61,7 @@ def split_all(col: Column, sep: str) -> Column:
 def is_int32_text(col: Column) -> Column:
     """True when ``col`` is an optional sign and digits that fit a signed 32-bit int."""
     digits = F.regexp_extract(col, _SIGNED_DIGITS, 2)
-    magnitude = F.when(F.length(digits) <= 10, digits.cast("bigint"))
+    magnitude = F.when(F.length(digits) <= 10, digits.try_cast("bigint"))
     negative = F.regexp_extract(col, _SIGNED_DIGITS, 1) == F.lit("-")
     value = F.when(negative, -magnitude).otherwise(magnitude)
     return F.coalesce(
@@ -73,8 +73,8 @@ def int32_value(col: Column) -> Column:
     """The value of text accepted by :func:`is_int32_text`, else null."""
     digits = F.regexp_extract(col, _SIGNED_DIGITS, 2)
     negative = F.regexp_extract(col, _SIGNED_DIGITS, 1) == F.lit("-")
-    magnitude = digits.cast("bigint")
-    return F.when(is_int32_text(col), F.when(negative, -magnitude).otherwise(magnitude).cast("int"))
+    magnitude = digits.try_cast("bigint")
+    return F.when(is_int32_text(col), F.when(negative, -magnitude).otherwise(magnitude).try_cast("int"))
 
 
 def epoch_seconds_value(col: Column) -> Column:
@@ -84,7 +84,7 @@ def epoch_seconds_value(col: Column) -> Column:
     """
     digits = F.regexp_extract(col, _SIGNED_DIGITS, 2)
     negative = F.regexp_extract(col, _SIGNED_DIGITS, 1) == F.lit("-")
-    magnitude = F.when(F.length(digits) <= 10, digits.cast("bigint"))
+    magnitude = F.when(F.length(digits) <= 10, digits.try_cast("bigint"))
     ok = col.rlike(_SIGNED_DIGITS) & magnitude.isNotNull() & (~negative | (magnitude == 0))
     return F.when(ok, magnitude)
 
@@ -96,4 +96,4 @@ def is_decimal_text(col: Column) -> Column:
 
 def decimal_value(col: Column) -> Column:
     """The double value of text accepted by :func:`is_decimal_text`, else null."""
-    return F.when(is_decimal_text(col), col.cast("double"))
+    return F.when(is_decimal_text(col), col.try_cast("double"))
