@@ -326,3 +326,8 @@ SELECT o.sensor_id, o.msg_partition, o.msg_offset, w.prev_baseline AS baseline,
 FROM walk w JOIN ordered o ON o.sensor_id = w.sensor_id AND o.rn = w.rn
 WHERE w.alerted
 """
+
+SENSOR_BUS_INGEST_SQL = f"""
+WITH {READINGS}
+SELECT msg_partition, msg_offset, msg_time, sensor_id, event_time, temperature FROM readings
+"""
