@@ -48,3 +48,12 @@ SELECT 'sensor' AS index, sensor_id AS id,
        CAST(epoch AS VARCHAR) AS time
 FROM readings
 """
+
+USER_DEFINED_SINK_SQL = f"""
+WITH {_GATEWAY_READINGS}
+SELECT file_name, line_no, sensor_id, epoch AS event_seconds, temperature FROM readings
+"""
+
+USER_DEFINED_SOURCE_SQL = """
+SELECT file_name, line_no, line, landed_at FROM sensor_files
+"""

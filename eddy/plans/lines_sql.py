@@ -138,3 +138,9 @@ n AS (SELECT *, (row_number() OVER (ORDER BY received_at, line_id) - 1) // 10 AS
 SELECT window_index, sum(CASE WHEN age > 10 THEN age ELSE 0 END)::BIGINT AS age_sum
 FROM n GROUP BY window_index HAVING count(*) = 10
 """
+
+USER_FLAT_FUNCTION_SQL = f"""
+SELECT line_id, position, token FROM ({WORD_TOKENS_SQL})
+"""
+
+USER_WINDOW_FUNCTION_SQL = STUDENT_COUNT_WINDOW_SQL

@@ -331,3 +331,22 @@ SENSOR_BUS_INGEST_SQL = f"""
 WITH {READINGS}
 SELECT msg_partition, msg_offset, msg_time, sensor_id, event_time, temperature FROM readings
 """
+
+USER_ROW_FUNCTION_SQL = f"""
+WITH {READINGS}
+SELECT msg_partition, msg_offset, sensor_id, split_part(sensor_id, '-', 1) AS site,
+       temperature * (9.0 / 5.0) + 32.0 AS fahrenheit
+FROM readings
+"""
+
+USER_KEYED_FOLD_SQL = f"""
+WITH {READINGS}
+SELECT sensor_id, msg_partition, msg_offset,
+       CASE WHEN bool_or(isnan(temperature)) OVER w THEN 'nan'::DOUBLE ELSE min(temperature) OVER w END
+           AS running_min_temperature,
+       event_time AS last_event_time
+FROM readings
+WINDOW w AS (PARTITION BY sensor_id ORDER BY {ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+USER_STATE_MACHINE_SQL = SENSOR_DEADBAND_ALERTS_SQL

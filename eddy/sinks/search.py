@@ -11,6 +11,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eddy.session import ship_package
+
 
 def documents(df: DataFrame, index: str, fields: Mapping[str, Column]) -> DataFrame:
     """``index`` plus one string column per document field."""
@@ -32,6 +34,8 @@ def send(docs: DataFrame, client_factory: Callable[[], object], batch_size: int
     ``client_factory()`` is called on the executor and must return an object
     with ``bulk(index, documents)`` and ``close()``.
     """
+    ship_package(docs.sparkSession)
+
     def run(rows):
         client = client_factory()
         try:
