@@ -97,11 +97,14 @@ def sensor_topic_from_timestamp(spark: SparkSession, base_dir: str) -> DataFrame
     return topic_from_time(topic(spark, base_dir), SENSOR_TOPIC_START)
 
 
+def reformatted_lines(raw: DataFrame) -> DataFrame:
+    """Topic records re-rendered as ``SensorReading(...)``, id untrimmed; invalid records dropped."""
+    return valid_readings(raw, trim_id=False).select("msg_partition", "msg_offset", _reading_text().alias("out_value"))
+
+
 def sensor_topic_reformat(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic values re-rendered as ``SensorReading(...)`` with the id left untrimmed."""
-    return valid_readings(topic(spark, base_dir), trim_id=False).select(
-        "msg_partition", "msg_offset", _reading_text().alias("out_value")
-    )
+    return reformatted_lines(topic(spark, base_dir))
 
 
 def latest_temperature_hash(readings: DataFrame, hash_name: str = "sensor_temperature") -> DataFrame:
