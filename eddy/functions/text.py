@@ -77,16 +77,19 @@ def int32_value(col: Column) -> Column:
     return F.when(is_int32_text(col), F.when(negative, -magnitude).otherwise(magnitude).try_cast("int"))
 
 
+# Epoch seconds in [0, 10^10): an optional sign, leading zeros, at most ten
+# significant digits; a minus sign only on zero.
+_EPOCH_SECONDS = r"^(?:\+?0*([0-9]{1,10})|-0+)$"
+
+
 def epoch_seconds_value(col: Column) -> Column:
     """Epoch seconds written as an optional sign and digits, valid in [0, 10^10).
 
     Returns the value as ``bigint``, or null when the text is not of that form.
+    One regular expression decides validity; the digits are cast only then.
     """
-    digits = F.regexp_extract(col, _SIGNED_DIGITS, 2)
-    negative = F.regexp_extract(col, _SIGNED_DIGITS, 1) == F.lit("-")
-    magnitude = F.when(F.length(digits) <= 10, digits.try_cast("bigint"))
-    ok = col.rlike(_SIGNED_DIGITS) & magnitude.isNotNull() & (~negative | (magnitude == 0))
-    return F.when(ok, magnitude)
+    digits = F.regexp_extract(col, _EPOCH_SECONDS, 1)
+    return F.when(col.rlike(_EPOCH_SECONDS), F.when(digits == F.lit(""), F.lit(0)).otherwise(digits.try_cast("bigint")).cast("bigint"))
 
 
 def is_decimal_text(col: Column) -> Column:

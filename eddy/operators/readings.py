@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.text import (
-    decimal_value,
     epoch_seconds_value,
     is_decimal_text,
     split_all,
@@ -39,44 +38,49 @@ def decode_utf8(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def reading_fields(line: Column, trim_id: bool = True) -> dict[str, Column]:
-    """Parsed columns and the rejection reason for a reading line.
+def _parse_stages(df: DataFrame, line: Column, trim_id: bool, keep: tuple[str, ...],
+                  value: Column | None = None) -> DataFrame:
+    """Parse in stages, one projection per step.
 
-    ``line`` is text (already decoded).  Returns ``sensor_id``,
-    ``epoch_seconds``, ``temperature`` (null unless the line is valid),
-    ``valid`` and ``reason`` (null when valid).  With ``trim_id=False`` the
-    id keeps its surrounding spaces and tabs.
+    Each step's outputs are referenced several times by the next one; as
+    separate projections Spark evaluates the split and the regular
+    expressions once per row instead of once per reference.
     """
-    fields = split_all(line, ",")
-    n_fields = F.size(fields)
-    raw_id = F.get(fields, 0)
-    time_text = strip_controls(F.get(fields, 1))
-    temp_text = strip_controls(F.get(fields, 2))
-    seconds = epoch_seconds_value(time_text)
+    cols = [*keep]
+    staged = df.select(*cols, line.alias("_line"),
+                       (value.isNull() if value is not None else F.lit(False)).alias("_null"),
+                       (~F.is_valid_utf8(value.cast("string")) if value is not None else F.lit(False)).alias("_bad"))
+    staged = staged.select(*cols, "_line", "_null", "_bad", split_all(F.col("_line"), ",").alias("_f"))
+    staged = staged.select(
+        *cols, "_line", "_null", "_bad",
+        F.size("_f").alias("_n"),
+        F.get("_f", 0).alias("_id"),
+        strip_controls(F.get("_f", 1)).alias("_t2"),
+        strip_controls(F.get("_f", 2)).alias("_t3"),
+    )
+    staged = staged.select(
+        *cols, "_line", "_null", "_bad", "_n", "_id", "_t3",
+        epoch_seconds_value(F.col("_t2")).alias("_secs"),
+        is_decimal_text(F.col("_t3")).alias("_temp_ok"),
+    )
     reason = (
-        F.when(line.isNull(), F.lit(None))
-        .when(n_fields < 3, F.lit(REASON_FIELDS))
-        .when(seconds.isNull(), F.lit(REASON_TIME))
-        .when(~is_decimal_text(temp_text), F.lit(REASON_TEMPERATURE))
+        F.when(F.col("_null"), F.lit(REASON_NULL))
+        .when(F.col("_bad"), F.lit(REASON_ENCODING))
+        .when(F.col("_line").isNull(), F.lit(None))
+        .when(F.col("_n") < 3, F.lit(REASON_FIELDS))
+        .when(F.col("_secs").isNull(), F.lit(REASON_TIME))
+        .when(~F.col("_temp_ok"), F.lit(REASON_TEMPERATURE))
     )
-    valid = line.isNotNull() & reason.isNull()
-    return {
-        "sensor_id": F.when(valid, strip_controls(raw_id) if trim_id else raw_id),
-        "epoch_seconds": F.when(valid, seconds),
-        "temperature": F.when(valid, decimal_value(temp_text)),
-        "valid": valid,
-        "reason": reason,
-    }
-
-
-def record_reason(value: Column, trim_id: bool = True) -> Column:
-    """Rejection reason for a binary record value, null when it parses."""
-    text = value.cast("string")
-    line = decode_utf8(value)
-    return (
-        F.when(value.isNull(), F.lit(REASON_NULL))
-        .when(~F.is_valid_utf8(text), F.lit(REASON_ENCODING))
-        .otherwise(reading_fields(line, trim_id)["reason"])
+    staged = staged.select(*cols, "_line", "_id", "_t3", "_secs", reason.alias("reason"))
+    valid = F.col("_line").isNotNull() & F.col("reason").isNull()
+    sensor_id = strip_controls(F.col("_id")) if trim_id else F.col("_id")
+    return staged.select(
+        *cols,
+        F.when(valid, sensor_id).alias("sensor_id"),
+        F.timestamp_seconds(F.when(valid, F.col("_secs"))).alias("event_time"),
+        F.when(valid, F.col("_t3").try_cast("double")).alias("temperature"),
+        valid.alias("valid"),
+        "reason",
     )
 
 
@@ -87,41 +91,40 @@ def parse_records(df: DataFrame, value_col: str = "msg_value", trim_id: bool = T
     ``keep`` columns are copied.  Invalid records keep their row with null
     parsed columns, so the output always has one row per input row.
     """
-    line = decode_utf8(F.col(value_col))
-    parsed = reading_fields(line, trim_id)
-    return df.select(
-        *keep,
-        parsed["sensor_id"].alias("sensor_id"),
-        F.timestamp_seconds(parsed["epoch_seconds"]).alias("event_time"),
-        parsed["temperature"].alias("temperature"),
-        parsed["valid"].alias("valid"),
-    )
+    value = F.col(value_col)
+    return _parse_stages(df, decode_utf8(value), trim_id, keep, value).drop("reason")
 
 
 def parse_lines(df: DataFrame, line_col: str = "line", trim_id: bool = True,
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """As :func:`parse_records` for rows that already hold text lines."""
-    parsed = reading_fields(F.col(line_col), trim_id)
-    return df.select(
-        *keep,
-        parsed["sensor_id"].alias("sensor_id"),
-        F.timestamp_seconds(parsed["epoch_seconds"]).alias("event_time"),
-        parsed["temperature"].alias("temperature"),
-        parsed["valid"].alias("valid"),
-    )
+    return _parse_stages(df, F.col(line_col), trim_id, keep).drop("reason")
+
+
+def _only_valid(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    # Emit valid rows through a generator over a 0- or 1-element array.  A
+    # plain filter would be pushed below the parse stages and re-evaluate
+    # the whole parse inside its condition; a Generate is a barrier, so the
+    # parse runs once per row.
+    row = F.struct(*keep, "sensor_id", "event_time", "temperature")
+    return parsed.select(F.inline(F.filter(F.array(row), lambda _: F.col("valid"))))
 
 
 def valid_readings(df: DataFrame, value_col: str = "msg_value", trim_id: bool = True,
                    keep: tuple[str, ...] = ("msg_partition", "msg_offset", "msg_time")) -> DataFrame:
     """Only the records that parse, with their typed reading."""
-    return parse_records(df, value_col, trim_id, keep).where("valid").drop("valid")
+    return _only_valid(parse_records(df, value_col, trim_id, keep), keep)
+
+
+def valid_lines(df: DataFrame, line_col: str = "line", trim_id: bool = True,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Only the text lines that parse, with their typed reading."""
+    return _only_valid(parse_lines(df, line_col, trim_id, keep), keep)
 
 
 def quarantine(df: DataFrame, value_col: str = "msg_value",
                keep: tuple[str, ...] = ("msg_partition", "msg_offset", "msg_time")) -> DataFrame:
     """Rejected records with their raw bytes and the first failing check."""
-    reason = record_reason(F.col(value_col))
-    return (
-        df.select(*keep, F.col(value_col).alias("raw_value"), reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    value = F.col(value_col)
+    parsed = _parse_stages(df, decode_utf8(value), True, (*keep, value_col), value)
+    return parsed.where(F.col("reason").isNotNull()).select(*keep, F.col(value_col).alias("raw_value"), "reason")

@@ -31,17 +31,44 @@ def first_arrived(value_col: str, order: Sequence[str]) -> Column:
     return F.min_by(F.col(value_col), F.struct(*[F.col(o) for o in order]))
 
 
+_UNIT_MICROS = {
+    "millisecond": 1_000, "milliseconds": 1_000,
+    "second": 1_000_000, "seconds": 1_000_000,
+    "minute": 60_000_000, "minutes": 60_000_000,
+    "hour": 3_600_000_000, "hours": 3_600_000_000,
+    "day": 86_400_000_000, "days": 86_400_000_000,
+}
+
+
+def duration_micros(text: str) -> int:
+    """Microseconds of a duration written ``'<number> <unit>'``, e.g. ``'15 seconds'``."""
+    number, unit = text.split()
+    return int(number) * _UNIT_MICROS[unit.lower()]
+
+
 def time_windows(df: DataFrame, time_col: str, size: str, slide: str | None = None) -> DataFrame:
-    """Add ``window_start`` / ``window_end`` for every window holding the row.
+    """Add ``window_start`` / ``window_end`` for every epoch-aligned window holding the row.
 
-    Sliding windows repeat the row once per window it belongs to.
+    Windows are ``[start, start + size)`` with ``start`` a multiple of the
+    slide.  Sliding windows repeat the row once per window it belongs to
+    (``size / slide`` times).  Plain integer arithmetic on microseconds.
     """
-    win = F.window(time_col, size, slide) if slide else F.window(time_col, size)
+    size_us = duration_micros(size)
+    slide_us = duration_micros(slide) if slide else size_us
+    if size_us % slide_us:
+        raise ValueError("the window size must be a multiple of the slide")
+    pos = F.unix_micros(F.col(time_col))
+    last_start = pos - F.pmod(pos, F.lit(slide_us))
+    if slide_us == size_us:
+        start = last_start
+    else:
+        first_start = last_start - F.lit(size_us - slide_us)
+        start = F.explode(F.sequence(first_start, last_start, F.lit(slide_us)))
     return (
-        df.withColumn("_w", win)
-        .withColumn("window_start", F.col("_w.start"))
-        .withColumn("window_end", F.col("_w.end"))
-        .drop("_w")
+        df.withColumn("_ws", start)
+        .withColumn("window_start", F.timestamp_micros("_ws"))
+        .withColumn("window_end", F.timestamp_micros(F.col("_ws") + F.lit(size_us)))
+        .drop("_ws")
     )
 
 
