@@ -21,9 +21,12 @@ Every function here uses a two-level plan instead:
 4. The summary is joined back on ``(key, slice)`` and combined with the
    in-slice result.
 
-The input is shuffled once on ``(key, slice)``; both branches read that one
-exchange, which Spark reuses.  The order columns must be unique within a key
-so that results are deterministic.
+The row branch shuffles the input once on ``(key, slice)``; the summary
+branch aggregates before its shuffle, so only one partial row per task and
+``(key, slice)`` crosses the network.  Both branches read the input, so an
+expensive input that feeds several ordered passes should be written once
+with :func:`materialize`.  The order columns must be unique within a key so
+that results are deterministic.
 """
 
 from __future__ import annotations
@@ -71,8 +74,7 @@ def with_slice(df: DataFrame, time_col: str, width: int, out: str = SLICE) -> Da
 
 
 def _clustered(df: DataFrame, keys: Sequence[str], slice_col: str) -> DataFrame:
-    # One shuffle on (key, slice); the row branch and the summary branch both
-    # start from it, so the exchange is computed once and reused.
+    # Hash-partition on (key, slice): a hot key spreads over its slices.
     return df.repartition(*keys, slice_col)
 
 
@@ -215,3 +217,18 @@ def session_starts(df: DataFrame, time_col: str, gap_micros: int, order: Sequenc
         "_start", F.when(F.col(f"_prev_{time_col}").isNull() | (gap > F.lit(gap_micros)), F.col(time_col))
     ).drop(f"_prev_{time_col}")
     return running_max(starts, "_start", order, keys, slice_col, out=out, inclusive=True).drop("_start")
+
+
+def materialize(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Used where several ordered passes read the same parsed input: each pass
+    then scans the compact written table (only the columns it needs)
+    instead of re-reading and re-parsing the raw input, and the lineage is
+    cut, so a lost executor does not force the parse to run again.
+    """
+    from eddy.session import new_work_path
+
+    path = new_work_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

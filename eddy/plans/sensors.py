@@ -44,6 +44,17 @@ def sensor_parse_quarantine(spark: SparkSession, base_dir: str, out_dir: str | N
     return spark.read.parquet(paths["quarantine"])
 
 
+def sensor_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected bus records per hour of arrival and reason, for monitoring the bus."""
+    rejected = quarantine(topic(spark, base_dir))
+    hour = F.date_trunc("hour", F.col("msg_time")).alias("hour")
+    return rejected.groupBy(hour, "reason").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.min("msg_time").alias("first_msg_time"),
+        F.max("msg_time").alias("last_msg_time"),
+    )
+
+
 def sensor_triples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid readings reordered as (sensor, temperature, event time) plus record identity."""
     return valid_readings(topic(spark, base_dir)).select(
@@ -160,7 +171,7 @@ def sensor_session_min(spark: SparkSession, base_dir: str, gap_seconds: int = 5,
     Sessions are found by gaps and islands over event time, sliced by event
     time, so a sensor that never pauses is still split over many tasks.
     """
-    readings = valid_readings(topic(spark, base_dir))
+    readings = ordering.materialize(valid_readings(topic(spark, base_dir)), "sensor-readings")
     width = ordering.slice_width(readings.select("event_time"), "event_time", rows_per_slice)
     sliced = ordering.with_slice(readings, "event_time", width)
     tagged = windows.sessions(sliced, "event_time", gap_seconds, ["event_time", *ARRIVAL], ["sensor_id"])
@@ -192,7 +203,7 @@ def sensor_count_window_min(spark: SparkSession, base_dir: str, size: int = 10,
 def classified_readings(spark: SparkSession, base_dir: str,
                         rows_per_slice: int = ordering.DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """Valid readings with window start, watermark and lateness status."""
-    readings = readings_in_arrival_slices(spark, base_dir, rows_per_slice)
+    readings = ordering.materialize(readings_in_arrival_slices(spark, base_dir, rows_per_slice), "sensor-readings")
     return lateness.classify(readings, "event_time", ARRIVAL, WINDOW_SECONDS, DELAY_SECONDS, LATENESS_SECONDS)
 
 
@@ -285,9 +296,9 @@ def sensor_latest_by_event_time(spark: SparkSession, base_dir: str) -> DataFrame
 def sensor_silence_gaps(spark: SparkSession, base_dir: str, min_gap_seconds: int = 60,
                         rows_per_slice: int = ordering.DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """Per sensor, neighbouring distinct event times more than 60 s apart."""
-    readings = valid_readings(topic(spark, base_dir))
-    distinct_times = readings.select("sensor_id", "event_time").distinct()
-    width = ordering.slice_width(readings.select("event_time"), "event_time", rows_per_slice)
+    distinct_times = ordering.materialize(
+        valid_readings(topic(spark, base_dir)).select("sensor_id", "event_time").distinct(), "sensor-times")
+    width = ordering.slice_width(distinct_times.select("event_time"), "event_time", rows_per_slice)
     sliced = ordering.with_slice(distinct_times, "event_time", width)
     with_prev = ordering.previous_values(sliced, ["event_time"], ["event_time"], ["sensor_id"])
     gap = F.unix_seconds("event_time") - F.unix_seconds("previous_event_time")
@@ -346,9 +357,9 @@ def sensor_deadband_alerts(spark: SparkSession, base_dir: str,
     """Readings more than 10 degrees away from the sensor's last alerted reading (baseline 0)."""
     from eddy.operators.alerts import deadband_alerts
 
-    readings = readings_in_arrival_slices(spark, base_dir, rows_per_slice).select(
+    readings = ordering.materialize(readings_in_arrival_slices(spark, base_dir, rows_per_slice).select(
         "sensor_id", "msg_partition", "msg_offset", "msg_time", "temperature", ordering.SLICE
-    )
+    ), "sensor-readings")
     return deadband_alerts(readings, ["sensor_id"], "temperature", ARRIVAL, ALERT_THRESHOLD).select(
         "sensor_id", "msg_partition", "msg_offset", "baseline", "temperature"
     )

@@ -350,3 +350,10 @@ WINDOW w AS (PARTITION BY sensor_id ORDER BY {ARRIVAL} ROWS BETWEEN UNBOUNDED PR
 """
 
 USER_STATE_MACHINE_SQL = SENSOR_DEADBAND_ALERTS_SQL
+
+SENSOR_QUARANTINE_SUMMARY_SQL = f"""
+WITH {READINGS}
+SELECT date_trunc('hour', msg_time) AS hour, reason, count(*) AS n_records,
+       min(msg_time) AS first_msg_time, max(msg_time) AS last_msg_time
+FROM parsed WHERE NOT valid GROUP BY ALL
+"""
