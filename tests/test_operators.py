@@ -74,6 +74,7 @@ def test_reading_lines_parse_and_reasons(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up record values, one per rejection reason (the second is deliberately invalid UTF-8).
     values = [None, b"\xff\xfe", b"a,1", b"a, x, 1", b"a, 1, y", b"a, 1, 2"]
     df = spark.createDataFrame([(0, i, dt.datetime(2024, 1, 1), v) for i, v in enumerate(values)],
                                "msg_partition int, msg_offset long, msg_time timestamp, msg_value binary")
