@@ -72,26 +72,86 @@ def time_windows(df: DataFrame, time_col: str, size: str, slide: str | None = No
     )
 
 
+def _pane_windows(panes: DataFrame, size_us: int, slide_us: int) -> DataFrame:
+    """Expand per-pane partials (``_pane`` = pane start in microseconds) into every
+    window of ``size_us`` sliding by ``slide_us`` that contains the pane."""
+    n = size_us // slide_us
+    first = F.col("_pane") - F.lit(size_us - slide_us)
+    starts = F.explode(F.sequence(first, F.col("_pane"), F.lit(slide_us)))
+    return (
+        panes.withColumn("_ws", starts)
+        .withColumn("window_start", F.timestamp_micros("_ws"))
+        .withColumn("window_end", F.timestamp_micros(F.col("_ws") + F.lit(size_us)))
+        .drop("_ws", "_pane")
+    ) if n > 1 else panes
+
+
+def _pane_start(time_col: str, slide_us: int) -> Column:
+    pos = F.unix_micros(F.col(time_col))
+    return pos - F.pmod(pos, F.lit(slide_us))
+
+
 def window_min_last(df: DataFrame, keys: Sequence[str], value_col: str, time_col: str,
                     order: Sequence[str], size: str, slide: str | None = None) -> DataFrame:
-    """Per key and time window: lowest value, time of the last-arrived row, row count."""
-    windowed = time_windows(df.select(*keys, value_col, time_col, *[o for o in order if o not in (time_col,)]),
-                            time_col, size, slide)
-    return windowed.groupBy(*keys, "window_start", "window_end").agg(
-        min_with_nan(value_col).alias("min_" + value_col),
-        last_arrived(time_col, order).alias("last_" + time_col),
-        F.count(F.lit(1)).alias("n_rows"),
+    """Per key and time window: lowest value (NaN if any), time of the last-arrived row, row count.
+
+    Sliding windows are computed from panes: rows are first reduced per key
+    and slide-sized pane, and only those partials are copied into the
+    ``size / slide`` windows that contain each pane.
+    """
+    size_us = duration_micros(size)
+    slide_us = duration_micros(slide) if slide else size_us
+    if size_us % slide_us:
+        raise ValueError("the window size must be a multiple of the slide")
+    last_key = F.struct(*[F.col(o) for o in order], F.col(time_col).alias("_t"))
+    panes = df.groupBy(*keys, _pane_start(time_col, slide_us).alias("_pane")).agg(
+        F.max(F.isnan(value_col).cast("int")).alias("_nan"),
+        F.min(value_col).alias("_min"),
+        F.max(last_key).alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    if slide_us == size_us:
+        windowed = (
+            panes.withColumn("window_start", F.timestamp_micros("_pane"))
+            .withColumn("window_end", F.timestamp_micros(F.col("_pane") + F.lit(size_us)))
+            .drop("_pane")
+        )
+        merged = windowed
+    else:
+        merged = _pane_windows(panes, size_us, slide_us).groupBy(*keys, "window_start", "window_end").agg(
+            F.max("_nan").alias("_nan"), F.min("_min").alias("_min"), F.max("_last").alias("_last"),
+            F.sum("_n").alias("_n"),
+        )
+    return merged.select(
+        *keys, "window_start", "window_end",
+        F.when(F.col("_nan") == 1, F.lit(float("nan"))).otherwise(F.col("_min")).alias("min_" + value_col),
+        F.col("_last._t").alias("last_" + time_col),
+        F.col("_n").cast("bigint").alias("n_rows"),
     )
 
 
 def window_sum(df: DataFrame, keys: Sequence[str], value_col: str, time_col: str,
                size: str, slide: str | None = None) -> DataFrame:
-    """Per key and time window: 64-bit sum of ``value_col`` and row count."""
-    windowed = time_windows(df.select(*keys, value_col, time_col), time_col, size, slide)
-    return windowed.groupBy(*keys, "window_start", "window_end").agg(
-        F.sum(F.col(value_col).cast("bigint")).alias("total"),
-        F.count(F.lit(1)).alias("n_rows"),
+    """Per key and time window: 64-bit sum of ``value_col`` and row count (pane-based when sliding)."""
+    size_us = duration_micros(size)
+    slide_us = duration_micros(slide) if slide else size_us
+    if size_us % slide_us:
+        raise ValueError("the window size must be a multiple of the slide")
+    panes = df.groupBy(*keys, _pane_start(time_col, slide_us).alias("_pane")).agg(
+        F.sum(F.col(value_col).cast("bigint")).alias("_sum"), F.count(F.lit(1)).alias("_n"),
     )
+    if slide_us == size_us:
+        merged = (
+            panes.withColumn("window_start", F.timestamp_micros("_pane"))
+            .withColumn("window_end", F.timestamp_micros(F.col("_pane") + F.lit(size_us)))
+            .drop("_pane")
+        )
+    else:
+        merged = _pane_windows(panes, size_us, slide_us).groupBy(*keys, "window_start", "window_end").agg(
+            F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"),
+        )
+    return merged.select(*keys, "window_start", "window_end", F.col("_sum").cast("bigint").alias("total"),
+                         F.col("_n").cast("bigint").alias("n_rows"))
 
 
 def count_windows(df: DataFrame, size: int, order: Sequence[str], keys: Sequence[str] = (),
