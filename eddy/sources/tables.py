@@ -19,3 +19,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """
     use_utc(spark)
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def inclusive_range(spark: SparkSession, first: int, last: int, num_partitions: int | None = None) -> DataFrame:
+    """Integers ``first`` to ``last``, both ends included, as column ``value`` in parallel partitions."""
+    out = spark.range(first, last + 1, 1, num_partitions) if num_partitions else spark.range(first, last + 1)
+    return out.withColumnRenamed("id", "value")
