@@ -169,3 +169,21 @@ def test_double_text_is_shortest_round_trip_on_data(spark, small_dir):
             continue
         assert float(r.text) == t
         assert len(r.text.replace("-", "").replace(".", "").lstrip("0")) <= len(repr(t).replace("-", "").replace(".", "").lstrip("0")) + 1
+
+
+def test_caller_state_machine_on_a_stream(spark, odd_dir):
+    from eddy.operators.readings import valid_readings
+    from eddy.plans.extensions import DEADBAND_SCHEMA, deadband_step
+    from eddy.streaming.stateful import state_machine_stream
+
+    def start(stream, work):
+        readings = valid_readings(stream).select("sensor_id", "msg_partition", "msg_offset", "msg_time", "temperature")
+        alerts = state_machine_stream(readings, ["sensor_id"], ["msg_time", "msg_partition", "msg_offset"],
+                                      deadband_step, lambda: 0.0, DEADBAND_SCHEMA)
+        return (alerts.writeStream.format("parquet").option("path", f"{work}/out")
+                .option("checkpointLocation", f"{work}/checkpoint").outputMode("append")
+                .trigger(availableNow=True).start())
+
+    raw = read_table(spark, odd_dir, "sensor_messages")
+    work = _two_phase(spark, raw, "msg_time", 6000, start)
+    assert compare.diff(spark.read.parquet(f"{work}/out"), odd_dir, sensors_sql.SENSOR_DEADBAND_ALERTS_SQL) == ""
