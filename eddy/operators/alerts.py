@@ -105,10 +105,12 @@ def _summarize_chunk(keys, order, value_col, threshold):
                 cur = j
             for c in chain:
                 exit_from[c] = result
+        # A leading marker row (position -1, NaN never alerts) makes every
+        # chunk visible to the resolve step, even one with no records.
         out = pd.DataFrame({
-            "_rec_pos": records.astype(np.int64),
-            "_rec_value": t[records] if len(records) else np.array([], dtype=np.float64),
-            "_rec_exit": np.array([exit_from[int(i)] for i in records], dtype=np.float64),
+            "_rec_pos": np.concatenate([[-1], records.astype(np.int64)]),
+            "_rec_value": np.concatenate([[np.nan], t[records]]),
+            "_rec_exit": np.concatenate([[np.nan], [exit_from[int(i)] for i in records]]).astype(np.float64),
         })
         for k in [*keys, ordering.SLICE]:
             out[k] = pdf[k].iloc[0]
@@ -181,13 +183,7 @@ def deadband_alerts(df: DataFrame, keys: Sequence[str], value_col: str, order: S
     )
     entry_schema = T.StructType([T.StructField(ordering.SLICE, T.LongType()), T.StructField("_entry", T.DoubleType())]
                                 + [df.schema[k] for k in keys])
-    # Every chunk needs an entry, including chunks with no record (all NaN),
-    # so resolve over the summary plus one marker row per chunk.
-    markers = base.select(*keys, ordering.SLICE).distinct().select(
-        F.lit(-1).cast("bigint").alias("_rec_pos"), F.lit(float("nan")).alias("_rec_value"),
-        F.lit(float("nan")).alias("_rec_exit"), *keys, ordering.SLICE,
-    )
-    entries = summary.unionByName(markers).groupBy(*keys).applyInPandas(
+    entries = summary.groupBy(*keys).applyInPandas(
         _resolve_entries(keys, threshold, initial_baseline), entry_schema
     )
     out_cols = [c for c in df.columns if c != ordering.SLICE] + ["baseline"]
