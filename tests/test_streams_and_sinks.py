@@ -187,3 +187,27 @@ def test_caller_state_machine_on_a_stream(spark, odd_dir):
     raw = read_table(spark, odd_dir, "sensor_messages")
     work = _two_phase(spark, raw, "msg_time", 6000, start)
     assert compare.diff(spark.read.parquet(f"{work}/out"), odd_dir, sensors_sql.SENSOR_DEADBAND_ALERTS_SQL) == ""
+
+
+def test_keyed_messages_read_once_despite_republishing(spark, small_dir):
+    from eddy.sinks.topic import keyed_messages, read_once, read_once_stream
+
+    lines = read_table(spark, small_dir, "word_lines")
+    messages = keyed_messages(lines, "line_id", "line")
+    # A retried publish repeats some messages with the same keys.
+    retried = messages.unionByName(messages.where(F.col("msg_key").cast("long") % 3 == 0))
+    assert compare.diff(read_once(retried), small_dir, lines_sql.PUBLISH_LINES_ONCE_SQL) == ""
+
+    work = new_work_path(spark, "read-once")
+    staged = replay.stage(
+        lines.unionByName(lines.where(F.col("line_id") % 3 == 0)), f"{work}/input", "received_at",
+        ordering.slice_width(lines.select("received_at"), "received_at", 500),
+    )
+    stream = keyed_messages(replay.read(spark, staged, 2), "line_id", "line").withColumn(
+        "published_at", F.current_timestamp())
+    q = (read_once_stream(stream, "published_at", "1 hour").writeStream.format("parquet")
+         .option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    out = spark.read.parquet(f"{work}/out").select("msg_key", "msg_value")
+    assert compare.diff(out, small_dir, lines_sql.PUBLISH_LINES_ONCE_SQL) == ""
