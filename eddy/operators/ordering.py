@@ -40,10 +40,16 @@ from pyspark.sql import types as T
 
 SLICE = "_slice"
 
-# Target rows per (key, slice) window partition.  At a few hundred bytes a
-# row this keeps one window partition within a few hundred MB of memory.
+# Largest number of rows per slice.  At a few hundred bytes a row this keeps
+# one (key, slice) window partition within a few hundred MB of memory.
 DEFAULT_ROWS_PER_SLICE = 2_000_000
 
+# Smaller tables are cut into about this many slices per core, so that even
+# unkeyed ordered passes use the whole cluster; slices never go below
+# MIN_ROWS_PER_SLICE rows, which bounds the size of the per-slice summary.
+SLICES_PER_CORE = 4
+MIN_ROWS_PER_SLICE = 10_000
+
 
 def _position(col: str, data_type: T.DataType) -> Column:
     """A bigint that grows with the column: microseconds for timestamps."""
@@ -52,19 +58,28 @@ def _position(col: str, data_type: T.DataType) -> Column:
     return F.col(col).cast("bigint")
 
 
-def slice_width(df: DataFrame, time_col: str, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> int:
+def slice_width(df: DataFrame, time_col: str, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+                spread: bool = True) -> int:
     """Width of a slice of ``time_col`` (microseconds for timestamps).
 
     Computed from the row count and the span of ``time_col``, a one-column
-    aggregate, so that a slice holds about ``rows_per_slice`` rows.  Pass the
-    raw table here so that the scan reads only that column.
+    aggregate, so that a slice holds at most about ``rows_per_slice`` rows,
+    and fewer when that leaves fewer than a few slices per core (unless
+    ``spread`` is off: operators that call Python once per ``(key, slice)``
+    and stream replays, whose slices are micro-batches, want few large
+    slices).  Pass the raw table here so that the scan reads only that column.
     """
     pos = _position(time_col, df.schema[time_col].dataType)
     row = df.agg(F.count(pos).alias("n"), F.min(pos).alias("lo"), F.max(pos).alias("hi")).first()
     if not row or not row["n"]:
         return 1
+    n = int(row["n"])
+    target = rows_per_slice
+    if spread:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        target = min(rows_per_slice, max(MIN_ROWS_PER_SLICE, math.ceil(n / (SLICES_PER_CORE * cores))))
     span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(1, math.ceil(span * rows_per_slice / int(row["n"])))
+    return max(1, math.ceil(span * target / n))
 
 
 def with_slice(df: DataFrame, time_col: str, width: int, out: str = SLICE) -> DataFrame:

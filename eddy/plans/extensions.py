@@ -78,7 +78,7 @@ def min_then_latest(acc: tuple, row: tuple) -> tuple:
 def user_keyed_fold(spark: SparkSession, base_dir: str,
                     rows_per_slice: int = ordering.DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """Per sensor, in arrival order, the running fold (lowest temperature, latest event time)."""
-    readings = ordering.materialize(readings_in_arrival_slices(spark, base_dir, rows_per_slice).select(
+    readings = ordering.materialize(readings_in_arrival_slices(spark, base_dir, rows_per_slice, spread=False).select(
         "sensor_id", "msg_partition", "msg_offset", "msg_time", "temperature", "event_time", ordering.SLICE
     ), "sensor-readings")
     folded = udfs.keyed_fold(

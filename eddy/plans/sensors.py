@@ -357,7 +357,8 @@ def sensor_deadband_alerts(spark: SparkSession, base_dir: str,
     """Readings more than 10 degrees away from the sensor's last alerted reading (baseline 0)."""
     from eddy.operators.alerts import deadband_alerts
 
-    readings = ordering.materialize(readings_in_arrival_slices(spark, base_dir, rows_per_slice).select(
+    # Few large slices: the chunked recurrence calls Python once per (sensor, slice).
+    readings = ordering.materialize(readings_in_arrival_slices(spark, base_dir, rows_per_slice, spread=False).select(
         "sensor_id", "msg_partition", "msg_offset", "msg_time", "temperature", ordering.SLICE
     ), "sensor-readings")
     return deadband_alerts(readings, ["sensor_id"], "temperature", ARRIVAL, ALERT_THRESHOLD).select(
