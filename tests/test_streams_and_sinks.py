@@ -211,3 +211,10 @@ def test_keyed_messages_read_once_despite_republishing(spark, small_dir):
     q.awaitTermination()
     out = spark.read.parquet(f"{work}/out").select("msg_key", "msg_value")
     assert compare.diff(out, small_dir, lines_sql.PUBLISH_LINES_ONCE_SQL) == ""
+
+
+def test_topic_read_resumes_after_restart(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "sensor_messages")
+    work = _two_phase(spark, raw, "msg_time", 6000,
+                      lambda s, w: jobs.topic_lines_stream(s, f"{w}/out", f"{w}/checkpoint"))
+    assert compare.diff(spark.read.parquet(f"{work}/out"), odd_dir, sensors_sql.SENSOR_TOPIC_READ_SQL) == ""
