@@ -364,3 +364,18 @@ def sensor_deadband_alerts(spark: SparkSession, base_dir: str,
     return deadband_alerts(readings, ["sensor_id"], "temperature", ARRIVAL, ALERT_THRESHOLD).select(
         "sensor_id", "msg_partition", "msg_offset", "baseline", "temperature"
     )
+
+
+def sensor_late_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor and hour of arrival: readings, late-but-accepted and too-late counts and the
+    too-late share, for tuning the window job's delay and allowed lateness."""
+    classified = classified_readings(spark, base_dir)
+    return (
+        classified.groupBy("sensor_id", F.date_trunc("hour", F.col("msg_time")).alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.count(F.when(F.col("status") == lateness.LATE_ACCEPTED, 1)).alias("n_late_accepted"),
+            F.count(F.when(F.col("status") == lateness.TOO_LATE, 1)).alias("n_too_late"),
+        )
+        .withColumn("too_late_share", F.col("n_too_late") / F.col("n_readings"))
+    )

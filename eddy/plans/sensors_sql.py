@@ -357,3 +357,12 @@ SELECT date_trunc('hour', msg_time) AS hour, reason, count(*) AS n_records,
        min(msg_time) AS first_msg_time, max(msg_time) AS last_msg_time
 FROM parsed WHERE NOT valid GROUP BY ALL
 """
+
+SENSOR_LATE_SHARE_SQL = f"""
+WITH {_STATUS}
+SELECT sensor_id, date_trunc('hour', msg_time) AS hour, count(*) AS n_readings,
+       count(*) FILTER (WHERE status = 'late_accepted') AS n_late_accepted,
+       count(*) FILTER (WHERE status = 'too_late') AS n_too_late,
+       (count(*) FILTER (WHERE status = 'too_late')) / count(*) AS too_late_share
+FROM st GROUP BY ALL
+"""
