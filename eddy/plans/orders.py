@@ -126,3 +126,25 @@ def read_user_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     accounts = read_table(spark, base_dir, "user_accounts").select("id", "username", "password", "name")
     return accounts.withColumn("text", account_text())
+
+
+ORDER_SESSION_GAP_MINUTES = 30
+
+
+def order_user_sessions(spark: SparkSession, base_dir: str,
+                        rows_per_slice: int = ordering.DEFAULT_ROWS_PER_SLICE) -> DataFrame:
+    """Per buying user, sessions of orders with gaps of at most 30 minutes in order time
+    (each order once): start, end (last order), order count and money."""
+    from eddy.operators import windows
+
+    raw = order_events(spark, base_dir)
+    width = ordering.slice_width(raw.select("time_ms"), "time_ms", rows_per_slice)
+    orders = dedup_orders(raw).withColumn("order_time", F.timestamp_millis("time_ms"))
+    sliced = ordering.with_slice(orders, "time_ms", width)
+    tagged = windows.sessions(sliced, "order_time", ORDER_SESSION_GAP_MINUTES * 60, ["order_time", "order_id"],
+                              ["user_id"])
+    return tagged.groupBy("user_id", "session_start").agg(
+        F.max("order_time").alias("session_last_order"),
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum(F.col("money").cast("bigint")).alias("money"),
+    )

@@ -48,3 +48,15 @@ SELECT id, username, password, name,
        || ''', password=''' || coalesce(password, 'null') || ''', name=''' || coalesce(name, 'null') || '''}' AS text
 FROM user_accounts
 """
+
+ORDER_USER_SESSIONS_SQL = f"""
+WITH o AS ({ORDER_DEDUP_SQL}),
+g AS (
+    SELECT *, CASE WHEN lag(time_ms) OVER w IS NULL OR time_ms - lag(time_ms) OVER w > 1800000 THEN 1 ELSE 0 END AS s
+    FROM o WINDOW w AS (PARTITION BY user_id ORDER BY time_ms, order_id)
+),
+n AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY time_ms, order_id) AS session_no FROM g)
+SELECT user_id, make_timestamp(min(time_ms) * 1000) AS session_start,
+       make_timestamp(max(time_ms) * 1000) AS session_last_order, count(*) AS n_orders, sum(money)::BIGINT AS money
+FROM n GROUP BY user_id, session_no
+"""
