@@ -110,6 +110,11 @@ def _only_valid(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return parsed.select(F.inline(F.filter(F.array(row), lambda _: F.col("valid"))))
 
 
+def line_reasons(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every text line with ``valid`` and the first failing check (null when valid)."""
+    return _parse_stages(df, F.col(line_col), True, keep).select(*keep, "valid", "reason")
+
+
 def valid_readings(df: DataFrame, value_col: str = "msg_value", trim_id: bool = True,
                    keep: tuple[str, ...] = ("msg_partition", "msg_offset", "msg_time")) -> DataFrame:
     """Only the records that parse, with their typed reading."""

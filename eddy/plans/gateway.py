@@ -64,3 +64,22 @@ def sensor_search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "temp": double_text(F.col("temperature")),
         "time": F.unix_seconds("event_time").cast("string"),
     })
+
+
+def gateway_file_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file: lines (each once), blank lines, valid readings and rejected lines by reason,
+    and when it landed, to spot broken gateway uploads."""
+    from eddy.operators.readings import line_reasons
+    from eddy.sources.landing import reading_text
+
+    lines = landing_file_lines(spark, base_dir).withColumn("_text", reading_text(F.col("line")))
+    checked = line_reasons(lines, "_text", keep=("file_name", "landed_at", "_text"))
+    return checked.groupBy("file_name").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("_text") == "", 1)).alias("n_blank"),
+        F.count(F.when(F.col("valid"), 1)).alias("n_valid"),
+        F.count(F.when(F.col("reason") == "fields", 1)).alias("n_bad_fields"),
+        F.count(F.when(F.col("reason") == "time", 1)).alias("n_bad_time"),
+        F.count(F.when(F.col("reason") == "temperature", 1)).alias("n_bad_temperature"),
+    )

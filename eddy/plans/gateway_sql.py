@@ -57,3 +57,31 @@ SELECT file_name, line_no, sensor_id, epoch AS event_seconds, temperature FROM r
 USER_DEFINED_SOURCE_SQL = """
 SELECT file_name, line_no, line, landed_at FROM sensor_files
 """
+
+GATEWAY_FILE_HEALTH_SQL = rf"""
+WITH lines AS ({LANDING_FILE_LINES_SQL}),
+texts AS (SELECT *, regexp_replace(line, '^\x{{FEFF}}', '') AS text FROM lines),
+split AS (SELECT *, string_split(text, ',') AS f FROM texts),
+fields AS (
+    SELECT *, regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t2,
+           regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t3
+    FROM split
+),
+checked AS (
+    SELECT *,
+           CASE WHEN len(f) < 3 THEN 'fields'
+                WHEN NOT coalesce(regexp_full_match(t2, '[+-]?0*[0-9]{{1,10}}'), false)
+                     OR (t2 LIKE '-%' AND TRY_CAST(t2 AS HUGEINT) <> 0) THEN 'time'
+                WHEN NOT coalesce(regexp_full_match(t3, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                                  OR t3 IN ('NaN', 'Infinity', '-Infinity'), false) THEN 'temperature'
+           END AS reason
+    FROM fields
+)
+SELECT file_name, max(landed_at) AS landed_at, count(*) AS n_lines,
+       count(*) FILTER (WHERE text = '') AS n_blank,
+       count(*) FILTER (WHERE reason IS NULL) AS n_valid,
+       count(*) FILTER (WHERE reason = 'fields') AS n_bad_fields,
+       count(*) FILTER (WHERE reason = 'time') AS n_bad_time,
+       count(*) FILTER (WHERE reason = 'temperature') AS n_bad_temperature
+FROM checked GROUP BY file_name
+"""
