@@ -89,3 +89,31 @@ def test_running_sum_and_sessions_match_model(spark, rows, rows_per_slice):
         t[1] += 1
         want.append((i, t[0], t[1]))
     assert got == sorted(want)
+
+
+EVENTS = st.lists(st.tuples(st.sampled_from(["hot", "hot", "a"]), st.integers(min_value=0, max_value=120)),
+                  min_size=1, max_size=50)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=EVENTS, rows_per_slice=st.sampled_from([1, 3, 1000]))
+def test_lateness_status_equals_watermark_model(spark, events, rows_per_slice):
+    import datetime as dt
+
+    from eddy.operators import lateness
+
+    epoch = dt.datetime(1970, 1, 1)
+    df = spark.createDataFrame([(k, i, epoch + dt.timedelta(seconds=t), 1.0) for i, (k, t) in enumerate(events)],
+                               "k string, seq long, event_time timestamp, v double")
+    classified = lateness.classify(ordering.with_slice(df, "seq", rows_per_slice), "event_time", ["seq"], 15, 5, 15)
+    got = {r.seq: r.status for r in classified.collect()}
+    seen_max = None
+    for i, (_, t) in enumerate(events):
+        last_ms = (t // 15) * 15 * 1000 + 15_000 - 1
+        if seen_max is None:
+            want = "on_time"
+        else:
+            wm_ms = (seen_max - 5) * 1000
+            want = "on_time" if wm_ms < last_ms else ("late_accepted" if wm_ms < last_ms + 15_000 else "too_late")
+        assert got[i] == want, (i, events)
+        seen_max = t if seen_max is None else max(seen_max, t)
