@@ -218,3 +218,14 @@ def test_topic_read_resumes_after_restart(spark, odd_dir):
     work = _two_phase(spark, raw, "msg_time", 6000,
                       lambda s, w: jobs.topic_lines_stream(s, f"{w}/out", f"{w}/checkpoint"))
     assert compare.diff(spark.read.parquet(f"{work}/out"), odd_dir, sensors_sql.SENSOR_TOPIC_READ_SQL) == ""
+
+
+def test_parse_split_covers_every_record_once(spark, odd_dir):
+    out = new_work_path(spark, "split")
+    sensors.sensor_parse_quarantine(spark, odd_dir, out_dir=out)
+    readings = spark.read.parquet(f"{out}/readings").select("msg_partition", "msg_offset")
+    rejected = spark.read.parquet(f"{out}/quarantine").select("msg_partition", "msg_offset")
+    total = read_table(spark, odd_dir, "sensor_messages").count()
+    assert readings.count() + rejected.count() == total
+    assert readings.join(rejected, ["msg_partition", "msg_offset"]).count() == 0
+    assert readings.unionByName(rejected).distinct().count() == total
