@@ -195,15 +195,12 @@ def recent_values(df: DataFrame, value_col: str, n: int, order: Sequence[str], k
     rows = base.withColumn("_in_recent", F.collect_list(value_col).over(w_in.rowsBetween(-(n - 1), 0)))
     if n == 1:
         return rows.withColumnRenamed("_in_recent", out)
-    # Each slice's last n-1 values, in order, form the summary.
-    w_desc = Window.partitionBy(*keys, slice_col).orderBy(*[F.col(o).desc() for o in order])
+    # Each slice's last n-1 values, in order, form the summary: the in-slice
+    # list of the slice's last row already holds them.
     order_key = F.struct(*[F.col(o) for o in order])
-    tails = (
-        base.withColumn("_back", F.row_number().over(w_desc))
-        .where(F.col("_back") <= n - 1)
-        .groupBy(*keys, slice_col)
-        .agg(F.array_sort(F.collect_list(F.struct(order_key.alias("k"), F.col(value_col).alias("v")))).alias("_t"))
-        .select(*keys, slice_col, F.transform("_t", lambda x: x["v"]).alias("_tail"))
+    tails = rows.groupBy(*keys, slice_col).agg(F.max_by("_in_recent", order_key).alias("_last_list")).select(
+        *keys, slice_col,
+        F.slice("_last_list", F.greatest(F.size("_last_list") - F.lit(n - 2), F.lit(1)), n - 1).alias("_tail"),
     )
     # Up to n-1 earlier non-empty slices cover the n-1 values needed.
     w_prior = _over_slices(keys, slice_col).rowsBetween(-(n - 1), -1)
