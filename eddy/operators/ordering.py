@@ -21,9 +21,9 @@ Every function here uses a two-level plan instead:
 4. The summary is joined back on ``(key, slice)`` and combined with the
    in-slice result.
 
-The row branch shuffles the input once on ``(key, slice)``; the summary
-branch aggregates before its shuffle, so only one partial row per task and
-``(key, slice)`` crosses the network.  Both branches read the input, so an
+The row branch is shuffled on ``(key, slice)`` only where it is not already
+partitioned that way; the summary branch aggregates before its shuffle, so
+only one partial row per task and ``(key, slice)`` crosses the network.  Both branches read the input, so an
 expensive input that feeds several ordered passes should be written once
 with :func:`materialize`.  The order columns must be unique within a key so
 that results are deterministic.
@@ -89,8 +89,13 @@ def with_slice(df: DataFrame, time_col: str, width: int, out: str = SLICE) -> Da
 
 
 def _clustered(df: DataFrame, keys: Sequence[str], slice_col: str) -> DataFrame:
-    # Hash-partition on (key, slice): a hot key spreads over its slices.
-    return df.repartition(*keys, slice_col)
+    # No explicit repartition: the in-slice window asks for clustering on
+    # (key, slice), so Spark shuffles the rows for it only when they are not
+    # already so partitioned (for example right after the previous pass's
+    # join), and the summary branch aggregates partially before its own
+    # shuffle, so only partial rows cross the network.  A hot key spreads
+    # over its slices either way.
+    return df
 
 
 def _in_slice(keys: Sequence[str], slice_col: str, order: Sequence[str]) -> Window:
