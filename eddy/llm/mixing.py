@@ -6,7 +6,7 @@ flight moves the probabilities of three documents at a time along the one
 direction that changes neither the expected number of documents nor their
 expected words, until one of them is 0 or 1.  Blocks fly on their own; the two
 or fewer open documents of each fly again together, level by level, until a
-source has a single block.  What stays open there, with a few of the shortest
+source has a single block.  What stays open there, with a few of the longest
 documents, lands where the words come closest to the target.
 """
 
@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import math
 import random
-from itertools import product
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ from eddy.session import ship_package
 
 #: Documents that one task moves together at most, about.
 BLOCK_ROWS = 20_000
-#: Short documents kept for the landing of each source.
-LANDING_ROWS = 10
+#: Long documents kept for the landing of each source.
+LANDING_ROWS = 12
 #: A document is taken at most so often.
 MOST_COPIES = 3
 TINY = 1e-9
@@ -86,13 +86,11 @@ def fly(share: list[float], size: list[int], draw: random.Random) -> list[float]
 def land(share: list[float], size: list[int]) -> list[float]:
     """Round the few open shares so that words, and then documents, come closest to what is due."""
     still = [k for k, x in enumerate(share) if 0 < x < 1]
-
-    def off(choice: tuple[float, ...]) -> tuple[float, float]:
-        moved = [b - share[k] for k, b in zip(still, choice)]
-        return round(abs(sum(m * size[k] for k, m in zip(still, moved)))), abs(sum(moved))
-
-    for k, b in zip(still, min(product((0.0, 1.0), repeat=len(still)), key=off)):
-        share[k] = b
+    due, words = np.array([share[k] for k in still]), np.array([size[k] for k in still], float)
+    choices = np.arange(1 << len(still))[:, None] >> np.arange(len(still)) & 1
+    best = np.lexsort((abs((choices - due).sum(axis=1)), abs((choices - due) @ words).round()))[0]
+    for k, x in zip(still, choices[best].tolist()):
+        share[k] = float(x)
     return share
 
 
@@ -102,8 +100,8 @@ def _flight(last: bool):
         size, share, draw = rows["size"].tolist(), rows["share"].tolist(), random.Random(int(rows["tie"].iloc[0]))
         if not last:
             return rows.assign(share=fly(share, size, draw))
-        # A few of the shortest open documents wait for the landing, where they even out the words.
-        still = sorted((k for k, x in enumerate(share) if size[k] and TINY < x < 1 - TINY), key=lambda k: size[k])[:LANDING_ROWS]
+        # The longest open documents wait for the landing, where their choice evens out the words.
+        still = sorted((k for k, x in enumerate(share) if TINY < x < 1 - TINY), key=lambda k: -size[k])[:LANDING_ROWS]
         flown = fly([0.0 if k in still else x for k, x in enumerate(share)], size, draw)
         for k in still:
             flown[k] = share[k]
