@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm.tables import table
+from eddy.llm.tables import free_name, row_keyed, table
 from eddy.llm.wordspans import text_blocks
 from eddy.session import ship_package
 
@@ -141,16 +141,18 @@ class LanguageModel:
 def fit(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Learn from the columns ``text`` and ``lang``; None if no row has both.
 
-    Rows are drawn by a hash of the text, so a repeated run learns the same.
+    Rows are drawn by a hash of their place in the input, so a repeated run
+    learns the same and copies of one text are not drawn together.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
+    labelled, key = row_keyed(labelled)
+    rows = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64(key).alias("key"))
     share = {r["lang"]: sample / r["count"] for r in rows.groupBy("lang").count().collect()}
     if not share:
         return None
-    unit = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    unit = F.pmod("key", F.lit(1 << 30)) / (1 << 30)
     limit = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]
-    drawn = rows.where(unit < limit).withColumn("text", F.col("text").cast("binary"))
+    drawn = rows.where(unit < limit).select("lang", F.col("text").cast("binary").alias("text"))
     found = drawn.mapInArrow(_examples, "lang string, counts binary").toArrow()
     if not found.num_rows:
         return None
@@ -159,7 +161,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel
     return LanguageModel([found["lang"][k].as_py() for k in order], np.array([counts[k] for k in order], np.float32))
 
 
-def _predictor(model: LanguageModel | None) -> Callable:
+def _predictor(model: LanguageModel | None, kept: list[str], names: list[str]) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, scores = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
@@ -169,24 +171,32 @@ def _predictor(model: LanguageModel | None) -> Callable:
                 for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                     if LETTER.search(raw[a : min(b, a + 200)].decode("utf-8", "ignore")) or LETTER.search(raw[a:b].decode("utf-8", "ignore")):
                         langs[first + k], scores[first + k] = lang[k], score[k]
-            rest = [c for c in batch.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in rest), pa.array(langs, pa.string()), pa.array(scores)], [*rest, "lang_pred", "score"]
+                [*(batch.column(c) for c in kept), pa.array(langs, pa.string()), pa.array(scores)], [*kept, *names]
             )
 
     return run
 
 
-def identify(rows: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Replace the column ``text`` by ``lang_pred`` and ``score``.
+def identify(rows: DataFrame, model: LanguageModel | None, kept: list[str], names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The columns ``kept`` of the rows, with the language of ``text`` and its score.
 
     A text that is null or has no letter, and any text if there was nothing to
     learn from, is ``und`` with score 0.
     """
     ship_package(rows.sparkSession)
-    rest = [c for c in rows.columns if c != "text"]
-    schema = rows.select(*rest, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return rows.withColumn("text", F.col("text").cast("binary")).mapInArrow(_predictor(model), schema)
+    schema = rows.select(*kept, F.lit(None).cast("string").alias(names[0]), F.lit(0.0).alias(names[1])).schema
+    return rows.select(*dict.fromkeys([*kept, "text"])).mapInArrow(_predictor(model, kept, list(names)), schema)
+
+
+def documents_in_a_language(docs: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
+    """``docs`` without those that no language claims; a missing ``lang`` is filled in.
+
+    The languages are learned from the documents that name theirs.
+    """
+    lang, score = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
+    found = identify(docs, fit(docs), docs.columns, (lang, score)).where((F.col(lang) != UNKNOWN) & (F.col(score) >= least))
+    return found.withColumn("lang", F.coalesce("lang", lang)).select(*docs.columns)
 
 
 def language_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,4 +208,5 @@ def language_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents")
     part = F.crc32(F.col("doc_id").cast("string")) % 4
     model = fit(docs.where(part != 2))
-    return identify(docs.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "text"), model)
+    rows = docs.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "text")
+    return identify(rows, model, ["doc_id", "held_out"])

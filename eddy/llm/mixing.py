@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.llm.tables import row_keyed, staged, table
+from eddy.llm.tables import free_name, row_keyed, staged, table
 from eddy.session import ship_package
 
 #: Documents that one task moves together at most, about.
@@ -151,6 +151,15 @@ def mix_sources(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     return out.select("file", "row", "doc_id", "size", "source_size", "target", (F.col("sure") + F.col("share")).cast("int").alias("copies"))
 
 
+def mixed(docs: DataFrame) -> DataFrame:
+    """``docs`` as the mix takes them: some not at all, others up to three times."""
+    docs, key = row_keyed(docs)
+    taken = mix_sources(docs).where("copies > 0").select("file", "row", F.sequence(F.lit(1), "copies").alias("times"))
+    name = free_name(docs, "time_taken")
+    met = docs.join(taken, (key["file"] == taken["file"]) & (key["row"] == taken["row"]))
+    return met.select(*(docs[c] for c in docs.columns), F.explode(taken["times"]).alias(name)).drop(name)
+
+
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The words that the mix takes from every document, repeats counted."""
     taken = mix_sources(table(spark, base_dir, "documents"))

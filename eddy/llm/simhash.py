@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from eddy.llm.components import components
-from eddy.llm.tables import staged, table, whole_runs
+from eddy.llm.tables import row_keyed, staged, table, whole_runs
 from eddy.session import ship_package
 
 #: Fingerprints of one cell that one comparison takes at most; larger cells are compared block by block.
@@ -162,6 +162,15 @@ def simhash_groups(docs: DataFrame, words: int = 3, max_bits: int = 3, order: li
     return rows.join(each.select("fp", "root").join(first, "root").select("fp", "first"), "fp")
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs`` with one document of each group: the one with the smallest id, or the first of equal ids."""
+    docs, key = row_keyed(docs)
+    order = ["doc_id", "file", "row"]
+    groups = simhash_groups(docs.select(key.alias("key"), "doc_id", "text").select("key.*", "doc_id", "text"), words, max_bits, order)
+    copies = groups.where((F.col("first.file") != F.col("file")) | (F.col("first.row") != F.col("row"))).select("file", "row")
+    return docs.join(copies, (key["file"] == copies["file"]) & (key["row"] == copies["row"]), "left_anti")
+
+
 def simhash_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group (three words, three bits)."""
     groups = simhash_groups(table(spark, base_dir, "documents"), words=3, max_bits=3)

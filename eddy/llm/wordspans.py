@@ -47,11 +47,11 @@ def _power(base: int, n: int) -> np.ndarray:
 
 
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Blocks of a binary column: first row, all bytes, and each text's bounds.
+    """Blocks of a column of texts: first row, all bytes, and each text's bounds.
 
     A null is an empty text.  A block has about a MB unless one text is longer.
     """
-    column = column.fill_null(b"").cast(pa.large_binary())
+    column = column.cast(pa.large_binary()).fill_null(b"")
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     raw = np.frombuffer(column.buffers()[2], np.uint8) if column.buffers()[2] else np.zeros(0, np.uint8)
     row = 0
