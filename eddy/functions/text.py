@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: in Java's expressions "$" also matches before a final
+# line terminator, which would accept fields such as "5\r".
+
 # Characters removed by the classic "trim" of JVM strings: every code point up
 # to and including U+0020 (space, tab, CR, LF and the other C0 controls).
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # An optional sign followed by decimal digits.
-_SIGNED_DIGITS = r"^([+-]?)0*([0-9]+)$"
+_SIGNED_DIGITS = r"^([+-]?)0*([0-9]+)\z"
 
 # A decimal floating point literal: sign, digits, optional fraction, optional
 # exponent ("35", "-2.5", "1e5", "35.", ".5").
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Spellings of the non-finite doubles that are accepted as temperatures.
 NON_FINITE_SPELLINGS = ["NaN", "Infinity", "-Infinity"]
@@ -44,7 +47,7 @@ def split_dropping_trailing_empty(col: Column, sep: str) -> Column:
     is a single literal character.
     """
     esc = "\\" + sep if sep in r".^$|?*+()[]{}\\" else sep
-    stripped = F.regexp_replace(col, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(col, rf"(?:{esc})+\z", "")
     return (
         F.when(col == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
@@ -79,7 +82,7 @@ def int32_value(col: Column) -> Column:
 
 # Epoch seconds in [0, 10^10): an optional sign, leading zeros, at most ten
 # significant digits; a minus sign only on zero.
-_EPOCH_SECONDS = r"^(?:\+?0*([0-9]{1,10})|-0+)$"
+_EPOCH_SECONDS = r"^(?:\+?0*([0-9]{1,10})|-0+)\z"
 
 
 def epoch_seconds_value(col: Column) -> Column:

@@ -190,7 +190,7 @@ def deadband_alerts(df: DataFrame, keys: Sequence[str], value_col: str, order: S
     out_schema = T.StructType([df.schema[c] for c in out_cols if c != "baseline"]
                               + [T.StructField("baseline", T.DoubleType())])
     return (
-        base.join(entries, on=[*keys, ordering.SLICE], how="inner")
+        ordering.null_safe_join(base, entries, [*keys, ordering.SLICE], "inner")
         .groupBy(*keys, ordering.SLICE)
         .applyInPandas(_emit_chunk(order, value_col, threshold, out_cols), out_schema)
     )

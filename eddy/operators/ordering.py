@@ -9,8 +9,8 @@ Neither survives a key that holds a third of all rows.
 Every function here uses a two-level plan instead:
 
 1. Rows are tagged with a *slice*: the order's leading time column divided
-   into fixed-width ranges, the width chosen so that a slice holds about
-   ``rows_per_slice`` rows (:func:`slice_width`).
+   into ranges that hold at most about ``rows_per_slice`` rows
+   (:func:`plan_slices`).
 2. The exact computation runs per ``(key, slice)`` with a window function,
    so a hot key is spread over as many tasks as it has slices.
 3. A summary with one row per ``(key, slice)`` carries what each slice
@@ -33,6 +33,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,44 +61,78 @@ def _position(col: str, data_type: T.DataType) -> Column:
     return F.col(col).cast("bigint")
 
 
-def slice_width(df: DataFrame, time_col: str, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
-                spread: bool = True) -> int:
-    """Width of a slice of ``time_col`` (microseconds for timestamps).
+# Shares of the rows at which the time span is cut into stretches.  The outer
+# ones keep rows with a wrong clock, which can lie years away, to themselves.
+_TAILS = [1e-5, 1e-4, 1e-3, 1e-2]
+_SHARES = [*_TAILS, *[k / 64 for k in range(1, 64)], *[1 - x for x in reversed(_TAILS)]]
 
-    Computed from the row count and the span of ``time_col``, a one-column
-    aggregate, so that a slice holds at most about ``rows_per_slice`` rows,
-    and fewer when that leaves fewer than a few slices per core (unless
-    ``spread`` is off: operators that call Python once per ``(key, slice)``
-    and stream replays, whose slices are micro-batches, want few large
-    slices).  Pass the raw table here so that the scan reads only that column.
+
+@dataclass(frozen=True)
+class Slices:
+    """A rising map from positions to slices: stretches of equal slices, each with a width of its own."""
+
+    starts: tuple[int, ...]
+    widths: tuple[int, ...]
+    firsts: tuple[int, ...]
+
+    def of(self, position: Column) -> Column:
+        def among(low: int, high: int) -> Column:
+            if high - low == 1:
+                inside = F.floor((position - F.lit(self.starts[low])) / F.lit(self.widths[low])).cast("bigint")
+                return F.lit(self.firsts[low]).cast("bigint") + F.greatest(inside, F.lit(0).cast("bigint"))
+            middle = (low + high) // 2
+            return F.when(position < self.starts[middle], among(low, middle)).otherwise(among(middle, high))
+
+        return F.when(position.isNotNull(), among(0, len(self.starts)))
+
+
+def plan_slices(df: DataFrame, time_col: str, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+                spread: bool = True) -> Slices:
+    """Cut the span of ``time_col`` into slices of at most about ``rows_per_slice`` rows.
+
+    The cuts follow the rows, not the clock: quantiles of the column divide the
+    span into stretches, and each is divided evenly by the rows it holds.  A
+    burst gets narrow slices, and one reading from the far future does not
+    push all others into one slice.  Slices are smaller when there would be
+    fewer than a few per core (unless ``spread`` is off: operators that call
+    Python once per ``(key, slice)`` and stream replays, whose slices are
+    micro-batches, want few large slices).  Pass the raw table here so that the
+    scan reads only that column.
     """
     pos = _position(time_col, df.schema[time_col].dataType)
-    row = df.agg(F.count(pos).alias("n"), F.min(pos).alias("lo"), F.max(pos).alias("hi")).first()
+    shares = F.array(*[F.lit(x) for x in _SHARES])
+    row = df.agg(F.count(pos).alias("n"), F.min(pos).alias("lo"), F.max(pos).alias("hi"),
+                 F.percentile_approx(pos, shares, 100_000).alias("cuts")).first()
     if not row or not row["n"]:
-        return 1
+        return Slices((0,), (1,), (0,))
     n = int(row["n"])
     target = rows_per_slice
     if spread:
         cores = df.sparkSession.sparkContext.defaultParallelism
         target = min(rows_per_slice, max(MIN_ROWS_PER_SLICE, math.ceil(n / (SLICES_PER_CORE * cores))))
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(1, math.ceil(span * target / n))
-
-
-def with_slice(df: DataFrame, time_col: str, width: int, out: str = SLICE) -> DataFrame:
-    """Tag rows with ``floor(position(time_col) / width)``."""
+    starts, widths, firsts, first = [], [], [], 0
+    bounds = [(0.0, int(row["lo"])), *zip(_SHARES, map(int, row["cuts"])), (1.0, int(row["hi"]) + 1)]
+    low_share, low = bounds[0]
+    for share, high in bounds[1:]:
+        # Stretches join until they fill a slice.
+        rows, span = (share - low_share) * n, high - low
+        if span <= 0 or (share < 1 and rows < target):
+            continue
+        parts = max(1, math.ceil(rows / target))
+        width = max(1, math.ceil(span / parts))
+        starts.append(low)
+        widths.append(width)
+        firsts.append(first)
+        first += math.ceil(span / width)
+        low_share, low = share, high
+    return Slices(tuple(starts), tuple(widths), tuple(firsts))
+
+
+def with_slice(df: DataFrame, time_col: str, slices: Slices | int, out: str = SLICE) -> DataFrame:
+    """Tag rows with their slice; a number cuts the span into slices of that width."""
     pos = _position(time_col, df.schema[time_col].dataType)
-    return df.withColumn(out, F.floor(pos / F.lit(width)).cast("bigint"))
-
-
-def _clustered(df: DataFrame, keys: Sequence[str], slice_col: str) -> DataFrame:
-    # No explicit repartition: the in-slice window asks for clustering on
-    # (key, slice), so Spark shuffles the rows for it only when they are not
-    # already so partitioned (for example right after the previous pass's
-    # join), and the summary branch aggregates partially before its own
-    # shuffle, so only partial rows cross the network.  A hot key spreads
-    # over its slices either way.
-    return df
+    of = slices.of(pos) if isinstance(slices, Slices) else F.floor(pos / F.lit(slices)).cast("bigint")
+    return df.withColumn(out, of)
 
 
 def _in_slice(keys: Sequence[str], slice_col: str, order: Sequence[str]) -> Window:
@@ -106,8 +143,15 @@ def _over_slices(keys: Sequence[str], slice_col: str) -> Window:
     return Window.partitionBy(*keys).orderBy(slice_col)
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join on equal columns of the same names, where null equals null; keeps the left ones."""
+    renamed = right.withColumnsRenamed({c: f"_right_{c}" for c in on})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in on])
+    return left.join(renamed, same, how).drop(*[f"_right_{c}" for c in on])
+
+
 def _attach(rows: DataFrame, prior: DataFrame, keys: Sequence[str], slice_col: str) -> DataFrame:
-    return rows.join(prior, on=[*keys, slice_col], how="left")
+    return null_safe_join(rows, prior, [*keys, slice_col], "left")
 
 
 def running_max(df: DataFrame, value_col: str, order: Sequence[str], keys: Sequence[str] = (),
@@ -117,7 +161,7 @@ def running_max(df: DataFrame, value_col: str, order: Sequence[str], keys: Seque
     With ``inclusive=False`` only strictly earlier rows count (null for the
     first row).  With no ``keys`` the maximum runs over the whole table.
     """
-    base = _clustered(df, keys, slice_col)
+    base = df
     frame_end = 0 if inclusive else -1
     w_in = _in_slice(keys, slice_col, order).rowsBetween(Window.unboundedPreceding, frame_end)
     rows = base.withColumn("_in_max", F.max(value_col).over(w_in))
@@ -135,7 +179,7 @@ def running_sum(df: DataFrame, value_col: str | None, order: Sequence[str], keys
                 slice_col: str = SLICE, out_sum: str | None = "running_sum",
                 out_count: str | None = None) -> DataFrame:
     """Running sum (as bigint) and/or count of the key's rows up to and including this one."""
-    base = _clustered(df, keys, slice_col)
+    base = df
     w_in = _in_slice(keys, slice_col, order).rowsBetween(Window.unboundedPreceding, 0)
     w_prior = _over_slices(keys, slice_col).rowsBetween(Window.unboundedPreceding, -1)
     rows = base
@@ -171,7 +215,7 @@ def row_index(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (),
 def previous_values(df: DataFrame, cols: Sequence[str], order: Sequence[str], keys: Sequence[str] = (),
                     slice_col: str = SLICE, prefix: str = "previous_") -> DataFrame:
     """Values of ``cols`` on the key's row just before this one in ``order``."""
-    base = _clustered(df, keys, slice_col)
+    base = df
     w_in = _in_slice(keys, slice_col, order)
     rows = base.withColumn("_first_in_slice", F.row_number().over(w_in) == 1)
     for c in cols:
@@ -195,7 +239,7 @@ def previous_values(df: DataFrame, cols: Sequence[str], order: Sequence[str], ke
 def recent_values(df: DataFrame, value_col: str, n: int, order: Sequence[str], keys: Sequence[str] = (),
                   slice_col: str = SLICE, out: str = "recent") -> DataFrame:
     """The key's last ``n`` values of ``value_col`` up to and including this row, oldest first."""
-    base = _clustered(df, keys, slice_col)
+    base = df
     w_in = _in_slice(keys, slice_col, order)
     rows = base.withColumn("_in_recent", F.collect_list(value_col).over(w_in.rowsBetween(-(n - 1), 0)))
     if n == 1:

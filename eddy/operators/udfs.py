@@ -156,7 +156,7 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], value_c
             out.append(o)
         return pa.Table.from_pylist(out, schema=arrow_out)
 
-    return base.join(prior, on=group_cols, how="left").groupBy(*group_cols).applyInArrow(finish, out_schema)
+    return ordering.null_safe_join(base, prior, group_cols, "left").groupBy(*group_cols).applyInArrow(finish, out_schema)
 
 
 def apply_per_window(df: DataFrame, window_keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],

@@ -15,10 +15,10 @@ def topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, TOPIC_TABLE)
 
 
-def arrival_slice_width(raw: DataFrame, rows_per_slice: int = ordering.DEFAULT_ROWS_PER_SLICE,
-                        spread: bool = True) -> int:
-    """Slice width over arrival time, from the raw topic's ``msg_time`` column alone."""
-    return ordering.slice_width(raw.select("msg_time"), "msg_time", rows_per_slice, spread)
+def arrival_slices(raw: DataFrame, rows_per_slice: int = ordering.DEFAULT_ROWS_PER_SLICE,
+                        spread: bool = True) -> ordering.Slices:
+    """Slices over arrival time, from the raw topic's ``msg_time`` column alone."""
+    return ordering.plan_slices(raw.select("msg_time"), "msg_time", rows_per_slice, spread)
 
 
 def readings_in_arrival_slices(spark: SparkSession, base_dir: str,
@@ -26,8 +26,8 @@ def readings_in_arrival_slices(spark: SparkSession, base_dir: str,
                                spread: bool = True) -> DataFrame:
     """Valid readings tagged with their arrival slice, ready for ordered operators."""
     raw = topic(spark, base_dir)
-    width = arrival_slice_width(raw, rows_per_slice, spread)
-    return ordering.with_slice(valid_readings(raw), "msg_time", width)
+    slices = arrival_slices(raw, rows_per_slice, spread)
+    return ordering.with_slice(valid_readings(raw), "msg_time", slices)
 
 
 ARRIVAL = BUS_ARRIVAL

@@ -105,9 +105,9 @@ def user_window_function(spark: SparkSession, base_dir: str,
     from eddy.plans.tallies import parse_student_lines
 
     raw = read_table(spark, base_dir, "student_lines")
-    width = ordering.slice_width(raw.select("received_at"), "received_at", rows_per_slice)
+    slices = ordering.plan_slices(raw.select("received_at"), "received_at", rows_per_slice)
     valid = parse_student_lines(spark, base_dir).where("valid")
-    tagged = windows.count_windows(ordering.with_slice(valid, "received_at", width), 10, STUDENT_ARRIVAL)
+    tagged = windows.count_windows(ordering.with_slice(valid, "received_at", slices), 10, STUDENT_ARRIVAL)
     return udfs.apply_per_window(tagged.select("window_index", "age"), ["window_index"], sum_ages_above_ten,
                                  "window_index bigint, age_sum bigint")
 

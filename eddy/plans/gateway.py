@@ -7,11 +7,14 @@ Gateways upload CSV files; a file listed twice repeats its rows exactly, so
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.render import double_text
 from eddy.operators.readings import parse_lines
+from eddy.sinks.tables import delivered
 from eddy.sources.landing import landed_lines, reading_text
 from eddy.sources.tables import read_table
 
@@ -42,28 +45,34 @@ def temperature_board_upsert(spark: SparkSession, base_dir: str, board_dir: str
     Each sensor with readings takes its last-arriving temperature; new
     sensors are inserted; others keep their stored value.  The merged board
     is written as a new version of a board table (see
-    :mod:`eddy.sinks.board`) and returned from there; re-running on the same
-    files gives the same board.
+    :mod:`eddy.sinks.board`) and returned from there; the same files leave an
+    existing board as it is, and new files are merged into it.
     """
     from eddy.sinks.board import BoardTable
 
     lines = landing_file_lines(spark, base_dir)
     latest = latest_per_sensor(gateway_readings(lines))
     board = BoardTable.create(spark, read_table(spark, base_dir, "temperature_board"), board_dir)
-    board.merge(latest, batch_id=0)
+    content = lines.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_name", "line_no", "landed_at", "line"))).first()
+    board.merge_new(latest, "-".join(str(x or 0) for x in content))
     return board.read()
 
 
-def sensor_search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One search document per valid gateway reading: index, id, temp and time as text."""
-    from eddy.sinks.search import documents
+def sensor_search_documents(spark: SparkSession, base_dir: str,
+                            client_factory: Callable[[], object] | None = None) -> DataFrame:
+    """Send one search document per valid gateway reading (id, temp and time as text) and return them.
+
+    Without a client the documents are left as a table in the shared folder.
+    """
+    from eddy.sinks.search import documents, send
 
     readings = gateway_readings(landing_file_lines(spark, base_dir))
-    return documents(readings, index="sensor", fields={
+    found = documents(readings, index="sensor", fields={
         "id": F.col("sensor_id"),
         "temp": double_text(F.col("temperature")),
         "time": F.unix_seconds("event_time").cast("string"),
     })
+    return delivered(found, "search-documents", client_factory and (lambda rows: send(rows, client_factory)))
 
 
 def gateway_file_health(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,8 +53,8 @@ def order_user_running_spend(spark: SparkSession, base_dir: str,
     total uses the two-level plan sliced by order time.
     """
     raw = order_events(spark, base_dir)
-    width = ordering.slice_width(raw.select("time_ms"), "time_ms", rows_per_slice)
-    orders = ordering.with_slice(dedup_orders(raw), "time_ms", width)
+    slices = ordering.plan_slices(raw.select("time_ms"), "time_ms", rows_per_slice)
+    orders = ordering.with_slice(dedup_orders(raw), "time_ms", slices)
     summed = ordering.running_sum(orders, "money", ORDER_TIME, ["user_id"], out_sum="running_money",
                                   out_count="running_orders")
     return summed.select("order_id", "user_id", "time_ms", "running_money", "running_orders")
@@ -138,9 +138,9 @@ def order_user_sessions(spark: SparkSession, base_dir: str,
     from eddy.operators import windows
 
     raw = order_events(spark, base_dir)
-    width = ordering.slice_width(raw.select("time_ms"), "time_ms", rows_per_slice)
+    slices = ordering.plan_slices(raw.select("time_ms"), "time_ms", rows_per_slice)
     orders = dedup_orders(raw).withColumn("order_time", F.timestamp_millis("time_ms"))
-    sliced = ordering.with_slice(orders, "time_ms", width)
+    sliced = ordering.with_slice(orders, "time_ms", slices)
     tagged = windows.sessions(sliced, "order_time", ORDER_SESSION_GAP_MINUTES * 60, ["order_time", "order_id"],
                               ["user_id"])
     return tagged.groupBy("user_id", "session_start").agg(

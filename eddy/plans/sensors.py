@@ -7,6 +7,8 @@ Every function takes ``(spark, base_dir)``, reads ``sensor_messages`` under
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,8 @@ from eddy.functions.render import double_text, positional
 from eddy.operators import lateness, ordering, windows
 from eddy.operators.readings import decode_utf8, parse_records, quarantine, valid_readings
 from eddy.plans.bus import ARRIVAL, readings_in_arrival_slices, topic
+from eddy.sinks.keyvalue import write_hash
+from eddy.sinks.tables import delivered
 
 WINDOW_SECONDS = 15
 DELAY_SECONDS = 5
@@ -113,9 +117,13 @@ def reformatted_lines(raw: DataFrame) -> DataFrame:
     return valid_readings(raw, trim_id=False).select("msg_partition", "msg_offset", _reading_text().alias("out_value"))
 
 
-def sensor_topic_reformat(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Topic values re-rendered as ``SensorReading(...)`` with the id left untrimmed."""
-    return reformatted_lines(topic(spark, base_dir))
+def sensor_topic_reformat(spark: SparkSession, base_dir: str,
+                          publish: Callable[[DataFrame], object] | None = None) -> DataFrame:
+    """Publish topic values re-rendered as ``SensorReading(...)``, the id left untrimmed, and return them.
+
+    ``publish`` takes the rows; without it they are left as a table in the shared folder.
+    """
+    return delivered(reformatted_lines(topic(spark, base_dir)), "reformatted-lines", publish)
 
 
 def latest_temperature_hash(readings: DataFrame, hash_name: str = "sensor_temperature") -> DataFrame:
@@ -131,17 +139,28 @@ def latest_temperature_hash(readings: DataFrame, hash_name: str = "sensor_temper
                          double_text(F.col("_t")).alias("value"))
 
 
-def sensor_hash_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hash ``sensor_temperature``: sensor id -> latest temperature text."""
-    return latest_temperature_hash(valid_readings(topic(spark, base_dir)))
+def _set_hash(entries: DataFrame, client_factory: Callable[[], object] | None) -> DataFrame:
+    return delivered(entries, "hash-entries", client_factory and (lambda rows: write_hash(rows, client_factory)))
+
+
+def sensor_hash_latest(spark: SparkSession, base_dir: str,
+                       client_factory: Callable[[], object] | None = None) -> DataFrame:
+    """Set hash ``sensor_temperature``, sensor id -> latest temperature text, and return its fields.
+
+    ``client_factory`` makes a key-value client (:mod:`eddy.sinks.keyvalue`); without
+    it the fields are left as a table in the shared folder.
+    """
+    return _set_hash(latest_temperature_hash(valid_readings(topic(spark, base_dir))), client_factory)
 
 
-def sensor_hash_by_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hash ``sensor_temp``: temperature text -> sensor that last reported it."""
+def sensor_hash_by_temperature(spark: SparkSession, base_dir: str,
+                               client_factory: Callable[[], object] | None = None) -> DataFrame:
+    """Set hash ``sensor_temp``, temperature text -> sensor that last reported it, and return its fields."""
     readings = valid_readings(topic(spark, base_dir)).withColumn("_text", double_text(F.col("temperature")))
-    return readings.groupBy("_text").agg(
+    entries = readings.groupBy("_text").agg(
         F.max_by("sensor_id", F.struct(*[F.col(c) for c in ARRIVAL])).alias("value")
     ).select(F.lit("sensor_temp").alias("hash"), F.col("_text").alias("field"), "value")
+    return _set_hash(entries, client_factory)
 
 
 def _window_min(readings: DataFrame, slide: str | None) -> DataFrame:
@@ -172,8 +191,8 @@ def sensor_session_min(spark: SparkSession, base_dir: str, gap_seconds: int = 5,
     time, so a sensor that never pauses is still split over many tasks.
     """
     readings = ordering.materialize(valid_readings(topic(spark, base_dir)), "sensor-readings")
-    width = ordering.slice_width(readings.select("event_time"), "event_time", rows_per_slice)
-    sliced = ordering.with_slice(readings, "event_time", width)
+    slices = ordering.plan_slices(readings.select("event_time"), "event_time", rows_per_slice)
+    sliced = ordering.with_slice(readings, "event_time", slices)
     tagged = windows.sessions(sliced, "event_time", gap_seconds, ["event_time", *ARRIVAL], ["sensor_id"])
     return tagged.groupBy("sensor_id", "session_start").agg(
         (F.max("event_time") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
@@ -298,8 +317,8 @@ def sensor_silence_gaps(spark: SparkSession, base_dir: str, min_gap_seconds: int
     """Per sensor, neighbouring distinct event times more than 60 s apart."""
     distinct_times = ordering.materialize(
         valid_readings(topic(spark, base_dir)).select("sensor_id", "event_time").distinct(), "sensor-times")
-    width = ordering.slice_width(distinct_times.select("event_time"), "event_time", rows_per_slice)
-    sliced = ordering.with_slice(distinct_times, "event_time", width)
+    slices = ordering.plan_slices(distinct_times.select("event_time"), "event_time", rows_per_slice)
+    sliced = ordering.with_slice(distinct_times, "event_time", slices)
     with_prev = ordering.previous_values(sliced, ["event_time"], ["event_time"], ["sensor_id"])
     gap = F.unix_seconds("event_time") - F.unix_seconds("previous_event_time")
     return with_prev.where(gap > min_gap_seconds).select(

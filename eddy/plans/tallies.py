@@ -25,8 +25,8 @@ def valid_tallies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _sliced(spark: SparkSession, base_dir: str, rows_per_slice: int) -> DataFrame:
     raw = read_table(spark, base_dir, "tally_lines")
-    width = ordering.slice_width(raw.select("received_at"), "received_at", rows_per_slice)
-    return ordering.with_slice(valid_tallies(spark, base_dir), "received_at", width)
+    slices = ordering.plan_slices(raw.select("received_at"), "received_at", rows_per_slice)
+    return ordering.with_slice(valid_tallies(spark, base_dir), "received_at", slices)
 
 
 def rolling_key_sum(spark: SparkSession, base_dir: str,
@@ -89,9 +89,9 @@ def student_count_window(spark: SparkSession, base_dir: str, size: int = 10, min
     the whole input.
     """
     raw = read_table(spark, base_dir, "student_lines")
-    width = ordering.slice_width(raw.select("received_at"), "received_at", rows_per_slice)
+    slices = ordering.plan_slices(raw.select("received_at"), "received_at", rows_per_slice)
     valid = parse_student_lines(spark, base_dir).where("valid")
-    tagged = windows.count_windows(ordering.with_slice(valid, "received_at", width), size, ARRIVAL, keys=())
+    tagged = windows.count_windows(ordering.with_slice(valid, "received_at", slices), size, ARRIVAL, keys=())
     return (
         tagged.groupBy("window_index")
         .agg(

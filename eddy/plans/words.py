@@ -6,11 +6,14 @@ in ``position`` order.  Tokens compare as exact text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators import ordering, windows
 from eddy.operators.lines import tokens
+from eddy.sinks.tables import delivered
 from eddy.sources.tables import read_table
 
 LINE_ARRIVAL = ["received_at", "line_id"]
@@ -33,8 +36,8 @@ def rolling_word_count(spark: SparkSession, base_dir: str,
                        rows_per_slice: int = ordering.DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """For every token occurrence, how often that exact token has occurred so far."""
     lines = word_lines(spark, base_dir)
-    width = ordering.slice_width(lines.select("received_at"), "received_at", rows_per_slice)
-    toks = ordering.with_slice(tokens(lines, keep=("line_id", "received_at")), "received_at", width)
+    slices = ordering.plan_slices(lines.select("received_at"), "received_at", rows_per_slice)
+    toks = ordering.with_slice(tokens(lines, keep=("line_id", "received_at")), "received_at", slices)
     counted = ordering.running_sum(toks, None, TOKEN_ARRIVAL, ["token"], out_sum=None, out_count="running_count")
     return counted.select("line_id", "position", "token", "running_count")
 
@@ -61,8 +64,8 @@ def line_sessions_global(spark: SparkSession, base_dir: str,
     table is never ordered inside a single task.
     """
     lines = word_lines(spark, base_dir)
-    width = ordering.slice_width(lines.select("received_at"), "received_at", rows_per_slice)
-    sliced = ordering.with_slice(lines, "received_at", width)
+    slices = ordering.plan_slices(lines.select("received_at"), "received_at", rows_per_slice)
+    sliced = ordering.with_slice(lines, "received_at", slices)
     tagged = windows.sessions(sliced, "received_at", SESSION_GAP_SECONDS, LINE_ARRIVAL, keys=())
     return tagged.groupBy("session_start").agg(
         (F.max("received_at") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")).alias("session_end"),
@@ -71,13 +74,16 @@ def line_sessions_global(spark: SparkSession, base_dir: str,
     )
 
 
-def publish_lines_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines as keyed messages, as a reader that keeps the first message per key sees them.
+def publish_lines_once(spark: SparkSession, base_dir: str,
+                       publish: Callable[[DataFrame], object] | None = None) -> DataFrame:
+    """Publish every line as a keyed message and return what a reader that keeps the first per key sees.
 
     The key is the line id, so a retried or replayed publish repeats keys
-    that readers drop; see :mod:`eddy.sinks.topic`.
+    that readers drop; see :mod:`eddy.sinks.topic`.  ``publish`` takes the messages, for
+    example ``lambda m: topic.publish(m, servers, name)``; without it they are
+    left as a table in the shared folder.
     """
     from eddy.sinks.topic import keyed_messages, read_once
 
     messages = keyed_messages(word_lines(spark, base_dir), key_col="line_id", value_col="line")
-    return read_once(messages)
+    return read_once(delivered(messages, "line-messages", publish))

@@ -4,7 +4,7 @@ Spark's Kafka sink delivers at least once: a retried task or a replayed
 micro-batch can publish a record twice.  Exactly-once *for readers* is
 obtained by giving every record a stable key (its id in the source) and
 letting readers keep the first message per key
-(:func:`read_once`, or ``dropDuplicatesWithinWatermark`` on a stream).
+(:func:`read_once`, or :func:`read_once_stream` on a stream).
 """
 
 from __future__ import annotations
@@ -32,9 +32,14 @@ def read_once(messages: DataFrame, key_col: str = "msg_key") -> DataFrame:
     return messages.dropDuplicates([key_col])
 
 
-def read_once_stream(messages: DataFrame, time_col: str, delay: str, key_col: str = "msg_key") -> DataFrame:
-    """Streaming form of :func:`read_once`: state per key is kept for ``delay``."""
-    return messages.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([key_col])
+def read_once_stream(messages: DataFrame, key_col: str = "msg_key") -> DataFrame:
+    """Streaming form of :func:`read_once`.
+
+    The keys seen stay in the state store for good, so a message that comes
+    again after days is still dropped and none is dropped for being late.
+    The store grows with the number of keys; RocksDB keeps it on disk.
+    """
+    return messages.dropDuplicates([key_col])
 
 
 def publish(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str | None = None, **options):

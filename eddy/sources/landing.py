@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 
 def strip_line_end(line: Column) -> Column:
-    """The line without a trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    """The line without its last carriage return, if it ends in one."""
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def reading_text(line: Column) -> Column:

@@ -53,7 +53,7 @@ def test_strip_controls_keeps_wide_spaces(spark):
 def test_reading_lines_parse_and_reasons(spark):
     # Made-up reading lines covering each rejection reason.
     lines = [
-        ("sensor_1, 1547718199, 35.80018327300259", True),
+        ("press-07, 1714982400, 21.407000000000004", True),
         ("  kiln ,\t1547718199 ,  NaN  ", True),
         ("s, 1547718199, -Infinity, extra", True),
         ("s, 1547718199", False),
@@ -70,7 +70,7 @@ def test_reading_lines_parse_and_reasons(spark):
     assert got == {i: ok for i, (_, ok) in enumerate(lines)}
     parsed = {r.i: r for r in parse_lines(df, keep=("i",)).collect()}
     assert parsed[1].sensor_id == "kiln" and math.isnan(parsed[1].temperature)
-    assert parsed[0].event_time == ts(1547718199)
+    assert parsed[0].event_time == ts(1714982400)
 
 
 def test_quarantine_reasons(spark):
@@ -105,14 +105,45 @@ def test_named_text_with_nulls(spark):
     assert df.select(col).first()[0] == "U{id=1, a='null', b='x'}"
 
 
-def test_rolling_sum_one_output_per_input(spark):
-    # Two keys with values 1, 2, 3 and 3, 2, 3 interleaved.
-    rows = [("ball", 0, 1.0), ("foot", 1, 3.0), ("ball", 2, 2.0), ("foot", 3, 2.0), ("ball", 4, 3.0), ("foot", 5, 3.0)]
-    df = readings(spark, rows)
-    out = ordering.running_sum(df, "temperature", ["arrival"], ["sensor_id"], out_sum="s")
-    got = sorted((r.sensor_id, r.seq, r.s) for r in out.collect())
-    assert [g[2] for g in got if g[0] == "ball"] == [1, 3, 6]
-    assert [g[2] for g in got if g[0] == "foot"] == [3, 5, 8]
+def test_rolling_sum_over_slices_with_null_key_and_large_values(spark):
+    # Slices are a few rows long, so every key spans several; one key is null.
+    rows = [(key, i, v) for i, (key, v) in enumerate([
+        ("oven", -4.0), (None, 2_000_000_000.0), ("oven", 9.0), (None, 2_000_000_000.0), ("dryer", 0.0),
+        ("oven", -7.0), (None, -5.0), ("dryer", -1.0), (None, 11.0), ("oven", 1.0),
+    ])]
+    out = ordering.running_sum(readings(spark, rows), "temperature", ["arrival"], ["sensor_id"], out_sum="s")
+    want, total = [], {}
+    for key, i, v in rows:
+        total[key] = total.get(key, 0) + int(v)
+        want.append((i + 1, total[key]))
+    assert sorted((r.seq, r.s) for r in out.collect()) == want
+
+
+def test_slices_follow_the_rows_not_the_clock(spark):
+    # An even hour, a burst of as many rows within one second, and one clock far in the future.
+    hour = spark.range(20_000).select((F.col("id") * 180_000).alias("t"))
+    burst = spark.range(20_000).select((F.lit(3_600_000_000) + F.col("id") * 50).alias("t"))
+    rows = hour.union(burst).union(spark.createDataFrame([(10**16,)], "t long"))
+    slices = ordering.plan_slices(rows, "t", 1000, spread=False)
+    cut = ordering.with_slice(rows, "t", slices)
+    assert cut.groupBy(ordering.SLICE).count().agg(F.max("count")).first()[0] <= 2000
+    pairs = sorted((r.t, r[ordering.SLICE]) for r in cut.collect())
+    assert [x[1] for x in pairs] == sorted(x[1] for x in pairs)
+
+
+def test_line_ends_are_part_of_the_last_field(spark):
+    from eddy.operators.lines import parse_key_values, tokens
+    from eddy.operators.readings import parse_lines
+    from eddy.sources.landing import strip_line_end
+
+    # Made-up lines, each closed by one of the characters that end a line.
+    for end in ["\r", "\n", "\u0085", "\u2028"]:
+        df = spark.createDataFrame([(f"a 5{end}", f"a,,{end}", f"x, 1715000000, 2.5{end}", f"y{end}{end}")], "pair string, list string, reading string, landed string")
+        assert parse_key_values(df, "k", "v", "pair").first().valid is False
+        assert [r.token for r in tokens(df, "list").orderBy("position").collect()] == ["a", "", end]
+        reading = parse_lines(df, "reading").first()
+        assert (reading.valid, reading.temperature) == ((True, 2.5) if end in "\r\n" else (False, None))
+        assert df.select(strip_line_end(F.col("landed"))).first()[0] == ("y\r" if end == "\r" else f"y{end}{end}")
 
 
 def test_jump_versus_deadband(spark):

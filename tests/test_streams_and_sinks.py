@@ -27,12 +27,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _two_phase(spark, table, time_col, rows_per_slice, start_job):
     """Stage the first half of the slices, run to the end, stop; stage the rest, restart."""
     work = new_work_path(spark, "restart")
-    width = ordering.slice_width(table.select(time_col), time_col, rows_per_slice)
-    lo, hi = replay.slice_range(table, time_col, width)
+    slices = ordering.plan_slices(table.select(time_col), time_col, rows_per_slice)
+    lo, hi = replay.slice_range(table, time_col, slices)
     mid = (lo + hi) // 2
-    staged = replay.stage(table, f"{work}/input", time_col, width, end_slice=mid)
+    staged = replay.stage(table, f"{work}/input", time_col, slices, end_slice=mid)
     start_job(replay.read(spark, staged, 2), work).awaitTermination()
-    staged = replay.stage(table, f"{work}/input", time_col, width, first_slice=mid)
+    staged = replay.stage(table, f"{work}/input", time_col, slices, first_slice=mid)
     start_job(replay.read(spark, staged, 2), work).awaitTermination()
     return work
 
@@ -201,11 +201,10 @@ def test_keyed_messages_read_once_despite_republishing(spark, small_dir):
     work = new_work_path(spark, "read-once")
     staged = replay.stage(
         lines.unionByName(lines.where(F.col("line_id") % 3 == 0)), f"{work}/input", "received_at",
-        ordering.slice_width(lines.select("received_at"), "received_at", 500),
+        ordering.plan_slices(lines.select("received_at"), "received_at", 500),
     )
-    stream = keyed_messages(replay.read(spark, staged, 2), "line_id", "line").withColumn(
-        "published_at", F.current_timestamp())
-    q = (read_once_stream(stream, "published_at", "1 hour").writeStream.format("parquet")
+    stream = keyed_messages(replay.read(spark, staged, 2), "line_id", "line")
+    q = (read_once_stream(stream).writeStream.format("parquet")
          .option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -229,3 +228,65 @@ def test_parse_split_covers_every_record_once(spark, odd_dir):
     assert readings.count() + rejected.count() == total
     assert readings.join(rejected, ["msg_partition", "msg_offset"]).count() == 0
     assert readings.unionByName(rejected).distinct().count() == total
+
+
+def test_new_files_are_merged_into_an_existing_board(spark):
+    from eddy.plans.gateway import temperature_board_upsert
+
+    # Made-up gateway uploads and board.
+    def base(*lines):
+        folder = new_work_path(spark, "board-input")
+        rows = [(f"gw{k}.csv", 1, line, at) for k, (line, at) in enumerate(lines)]
+        spark.createDataFrame(rows, "file_name string, line_no int, line string, landed_at string").withColumn(
+            "landed_at", F.col("landed_at").cast("timestamp")).write.parquet(f"{folder}/sensor_files.parquet")
+        spark.createDataFrame([("old", 1.0)], "sensor string, temp double").write.parquet(f"{folder}/temperature_board.parquet")
+        return folder
+
+    board = new_work_path(spark, "board")
+    one = ("a, 1715000000, 20.5", "2024-05-06 09:00:00")
+    read = lambda folder: {r.sensor: r.temp for r in temperature_board_upsert(spark, folder, board).collect()}
+    first = base(one)
+    assert read(first) == read(first) == {"old": 1.0, "a": 20.5}
+    assert read(base(one, ("b, 1715000000, 7.25", "2024-05-06 10:00:00"))) == {"old": 1.0, "a": 20.5, "b": 7.25}
+
+
+def test_a_file_that_lands_a_day_late_is_taken_once(spark):
+    from eddy.streaming.jobs import landing_lines_stream, read_batches
+
+    # Made-up uploads: the fifth micro-batch holds a day-old file and one listed before.
+    work = new_work_path(spark, "late-files")
+    schema = "file_name string, line_no int, line string, landed_at timestamp"
+    names = [["d0.csv"], ["d1.csv"], ["d2.csv"], ["d3.csv"], ["late.csv", "d0.csv"]]
+    for k, batch in enumerate(names):
+        rows = [(n, i, f"{n} {i}\r\r") for n in batch for i in (1, 2)]
+        at = F.lit("2024-05-07 12:00:00" if k < 4 else "2024-05-06 08:00:00").cast("timestamp")
+        spark.createDataFrame(rows, "file_name string, line_no int, line string").withColumn("landed_at", at).coalesce(1).write.mode("append").parquet(f"{work}/input")
+        stream = spark.readStream.schema(schema).parquet(f"{work}/input")
+        landing_lines_stream(stream, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    got = sorted((r.file_name, r.line_no, r.line) for r in read_batches(spark, f"{work}/out/lines").collect())
+    assert got == sorted((n, i, f"{n} {i}\r") for n in ["d0.csv", "d1.csv", "d2.csv", "d3.csv", "late.csv"] for i in (1, 2))
+
+
+def test_jobs_deliver_exactly_the_rows_they_return(spark, small_dir, tmp_path):
+    sent = []
+    rows = sensors.sensor_topic_reformat(spark, small_dir, lambda r: sent.append(r.collect()))
+    assert sorted(sent[0]) == sorted(rows.collect()) and sent[0]
+    folder = str(tmp_path)
+
+    class FileHash:
+        """A stand-in key-value client that appends what it is given to a file of its own."""
+
+        def __init__(self):
+            import uuid
+
+            self.out = open(f"{folder}/{uuid.uuid4().hex}", "w", encoding="utf-8")
+
+        def hset(self, name, mapping):
+            self.out.writelines(f"{name}\t{k}\t{v}\n" for k, v in mapping.items())
+
+        def close(self):
+            self.out.close()
+
+    fields = sensors.sensor_hash_latest(spark, small_dir, FileHash)
+    lines = [x for p in tmp_path.iterdir() for x in p.read_text(encoding="utf-8").splitlines()]
+    assert sorted(lines) == sorted("\t".join(r) for r in fields.collect()) and lines
