@@ -211,11 +211,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     return exact.select(*columns("exact")).unionByName(similar.select(*columns("similar")))
 
 
-def _cut(column: str):
+def _cut(column: str, cuts_column: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, spans_ in zip(batch.column(column).to_pylist(), batch.column("cut_spans").to_pylist()):
+            for text, spans_ in zip(batch.column(column).to_pylist(), batch.column(cuts_column).to_pylist()):
                 if spans_:
                     raw, at, kept = text.encode(), 0, []
                     for x in sorted(spans_, key=lambda x: (x["start"], x["stop"])):
@@ -223,7 +223,7 @@ def _cut(column: str):
                         at = max(at, x["stop"])
                     text = b"".join([*kept, raw[at:]]).decode("utf-8", "replace").strip()
                 texts.append(text)
-            names = [c for c in batch.schema.names if c != "cut_spans"]
+            names = [c for c in batch.schema.names if c != cuts_column]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == column else batch.column(c) for c in names], names)
 
     return run
@@ -237,9 +237,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     docs, key = row_keyed(docs)
     found = repeated_passages(docs).where("removed").groupBy("file", "row").agg(F.collect_list(F.struct("start", "stop")).alias("cut_spans"))
-    name = free_name(docs, "row_key")
-    met = docs.select("*", key.alias(name)).join(found, (F.col(f"{name}.file") == found["file"]) & (F.col(f"{name}.row") == found["row"]), "left")
-    out = met.select(*docs.columns, "cut_spans").mapInArrow(_cut("text"), docs.schema)
+    name = free_name(docs, "cut_spans")
+    met = docs.join(found, (key["file"] == found["file"]) & (key["row"] == found["row"]), "left")
+    out = met.select(*(docs[c] for c in docs.columns), found["cut_spans"].alias(name)).mapInArrow(_cut("text", name), docs.schema)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.where("text is null or text <> ''")
