@@ -32,7 +32,8 @@ FAMILIES = {
 }
 FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in langs}
 UNKNOWN = "und"
-#: Learned from at most about this many rows of each language; only this sample reaches the driver, as feature counts.
+#: Learned from at most about this many rows of each language; only this sample reaches the driver, as feature counts
+#: that take about 26 MB for each language.
 SAMPLE_PER_LANGUAGE = 800
 #: The pipeline drops documents that no language claims with at least this score.
 LEAST_SCORE = 0.2
@@ -68,8 +69,11 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_svm(x: np.ndarray, y: np.ndarray, steps: int = 150, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
-    """A linear support vector machine (squared hinge loss) by accelerated gradient steps; y is 1 or -1."""
-    weight = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
+    """A linear support vector machine (squared hinge loss) by accelerated gradient steps.
+
+    ``y`` is 1 or -1, or 0 for rows that don't count.
+    """
+    weight = (0.5 * (y > 0) / max(1, (y > 0).sum()) + 0.5 * (y < 0) / max(1, (y < 0).sum())).astype(np.float32)
     v = np.ones(x.shape[1], np.float32)
     for _ in range(10):
         v = x.T @ (weight * (x @ v))
@@ -88,21 +92,25 @@ class LanguageModel:
     """Families, languages and one weight per feature for every classifier."""
 
     def __init__(self, langs: list[str], counts: np.ndarray):
-        """``counts``: a row of feature counts for each example; ``langs``: its language."""
+        """``counts``: a row of feature counts (float32) for each example, overwritten here; ``langs``: its language."""
         self.langs = sorted(set(langs))
         family = {x: FAMILY_OF.get(x.lower(), x.lower()) for x in self.langs}
         self.families = sorted(set(family.values()))
         self.members = {f: [x for x in self.langs if family[x] == f] for f in self.families}
-        x = np.asarray(counts, np.float32)
+        x = counts
         x /= np.maximum(1, x.sum(axis=1, keepdims=True))
-        mean, spread = x.mean(axis=0), x.std(axis=0)
-        scale = 1 / (spread + 0.5 * spread.mean() + 1e-9) / np.sqrt(WIDTH)
-        x = (x - mean) * scale
+        mean = x.mean(axis=0)
+        x -= mean
+        spread = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x))
+        scale = 1 / (spread + 0.5 * spread.mean() + 1e-9) / np.float32(np.sqrt(WIDTH))
+        x *= scale
         kind, own = np.array(langs), np.array([family[x] for x in langs])
+        # The rows of a family lie together, so its classifiers read a stretch of the matrix and copy nothing.
+        held = {f: slice(at.min(), at.max() + 1) for f in self.families for at in [np.flatnonzero(own == f)]}
         self.pairs = [p for f in self.families for p in combinations(self.members[f], 2)]
-        tasks = [(x, np.where(own == f, 1, -1)) for f in self.families if len(self.families) > 1]
-        tasks += [(x[(mine := (kind == a) | (kind == b))], np.where(kind[mine] == a, 1, -1)) for a, b in self.pairs]
-        found = [fit_svm(rows, y.astype(np.float32)) for rows, y in tasks]
+        tasks = [(slice(None), np.where(own == f, 1, -1)) for f in self.families if len(self.families) > 1]
+        tasks += [(held[family[a]], 1 * (kind == a) - 1 * (kind == b)) for a, b in self.pairs]
+        found = [fit_svm(x[rows], y[rows].astype(np.float32)) for rows, y in tasks]
         self.weights = np.array([w * scale for w, _ in found], np.float32).reshape(-1, WIDTH)
         self.bias = np.array([b - float((w * scale) @ mean) for w, b in found])
 
@@ -156,9 +164,11 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel
     found = drawn.mapInArrow(_examples, "lang string, counts binary").toArrow()
     if not found.num_rows:
         return None
-    counts = [np.frombuffer(zlib.decompress(x), np.uint16) for x in found["counts"].to_pylist()]
-    order = sorted(range(len(counts)), key=lambda k: (found["lang"][k].as_py(), counts[k].tobytes()))
-    return LanguageModel([found["lang"][k].as_py() for k in order], np.array([counts[k] for k in order], np.float32))
+    rows = sorted(zip(found["lang"].to_pylist(), found["counts"].to_pylist()), key=lambda x: (FAMILY_OF.get(x[0].lower(), x[0].lower()), x))
+    counts = np.empty((len(rows), WIDTH), np.float32)
+    for k, (_, packed) in enumerate(rows):
+        counts[k] = np.frombuffer(zlib.decompress(packed), np.uint16)
+    return LanguageModel([lang for lang, _ in rows], counts)
 
 
 def _predictor(model: LanguageModel | None, kept: list[str], names: list[str]) -> Callable:
