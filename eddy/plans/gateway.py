@@ -92,3 +92,31 @@ def gateway_file_health(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(F.col("reason") == "time", 1)).alias("n_bad_time"),
         F.count(F.when(F.col("reason") == "temperature", 1)).alias("n_bad_temperature"),
     )
+
+
+def gateway_landing_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file, how long after the end of its five-minute slot it landed.
+
+    The slot stands in the file's name (``gw000-01_20240506T0805.csv``); files with
+    another name, or an impossible time in it, have no slot and no delay.
+    """
+    files = read_table(spark, base_dir, "sensor_files").groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    part = lambda group: F.regexp_extract("file_name", r"(?s)^(.+)_([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})\.csv\z", group)
+    number = lambda group: part(group).try_cast("int")
+    start = F.try_make_timestamp(number(2), number(3), number(4), number(5), number(6), F.lit(0).cast("decimal(16,6)"))
+    slots = files.withColumn("slot_start", start)
+    end = F.col("slot_start") + F.expr("interval 5 minutes")
+    return slots.select(
+        "file_name", F.when(F.col("slot_start").isNotNull(), part(1)).alias("gateway"), "slot_start", end.alias("slot_end"), "landed_at",
+        (F.unix_micros("landed_at") - F.unix_micros(end)).alias("delay_us"),
+    )
+
+
+def board_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, its stored temperature before and after the upsert of all landed readings, and what happened to its row."""
+    latest = latest_per_sensor(gateway_readings(landing_file_lines(spark, base_dir))).select("sensor", "temp", F.lit(True).alias("read"))
+    board = read_table(spark, base_dir, "temperature_board").select("sensor", F.col("temp").alias("old_temp"), F.lit(True).alias("stored"))
+    change = F.when(F.col("stored").isNull(), "inserted").when(F.col("read"), "updated").otherwise("kept")
+    return board.join(latest, "sensor", "full_outer").select(
+        "sensor", "old_temp", F.when(F.col("read"), F.col("temp")).otherwise(F.col("old_temp")).alias("new_temp"), change.alias("change")
+    )

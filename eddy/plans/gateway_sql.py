@@ -85,3 +85,28 @@ SELECT file_name, max(landed_at) AS landed_at, count(*) AS n_lines,
        count(*) FILTER (WHERE reason = 'temperature') AS n_bad_temperature
 FROM checked GROUP BY file_name
 """
+
+GATEWAY_LANDING_DELAY_SQL = r"""
+WITH files AS (SELECT file_name, max(landed_at) AS landed_at FROM sensor_files GROUP BY file_name),
+named AS (
+    SELECT *, CASE WHEN regexp_full_match(file_name, '(?s).+_[0-9]{8}T[0-9]{4}\.csv')
+                   THEN try_strptime(substr(file_name, length(file_name) - 16, 13), '%Y%m%dT%H%M') END AS slot_start
+    FROM files
+)
+SELECT file_name, CASE WHEN slot_start IS NOT NULL THEN left(file_name, length(file_name) - 18) END AS gateway,
+       slot_start, slot_start + INTERVAL 5 MINUTE AS slot_end, landed_at,
+       epoch_us(landed_at) - epoch_us(slot_start + INTERVAL 5 MINUTE) AS delay_us
+FROM named
+"""
+
+BOARD_CHANGES_SQL = f"""
+WITH {_GATEWAY_READINGS},
+latest AS (
+    SELECT sensor_id AS sensor, arg_max(temperature, (landed_at, file_name, line_no)) AS temp
+    FROM readings GROUP BY sensor_id
+)
+SELECT coalesce(l.sensor, b.sensor) AS sensor, b.temp AS old_temp,
+       CASE WHEN l.sensor IS NOT NULL THEN l.temp ELSE b.temp END AS new_temp,
+       CASE WHEN b.sensor IS NULL THEN 'inserted' WHEN l.sensor IS NULL THEN 'kept' ELSE 'updated' END AS change
+FROM temperature_board b FULL OUTER JOIN latest l ON b.sensor = l.sensor
+"""
