@@ -11,6 +11,7 @@ length of each id's code word, which is all that the canonical code needs.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -29,8 +30,9 @@ from eddy.session import new_work_path, ship_package
 MOST_BITS = 16
 STRIDE = 256
 BLOCK_IDS = 1 << 18
-#: Chunks of text whose ids one task remembers.
-REMEMBERED = 300_000
+#: Chunks of text whose ids a Python worker remembers, from one task to the next; about 200 bytes each.
+REMEMBERED = 800_000
+WIDE_SPACE = re.compile(r" \s|\s ")
 
 
 @lru_cache(maxsize=1)
@@ -49,14 +51,24 @@ class ChunkEncoder:
 
     def __init__(self, content: bytes):
         self.tokenizer, self.known = tokenizer(content), {}
+        # A space is written as U+0120 in a byte-level vocabulary.
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[k for x, k in vocabulary.items() if x[0] == "\u0120"]] = True
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         known, cut = self.known, [self._chunks(x) for x in texts]
-        new = list({x for chunks in cut for x in chunks if x not in known})
-        for k in range(0, len(new), 20_000):
-            part = new[k : k + 20_000]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[chunk] = np.array(found.ids, "<u4").tobytes()
+        new = set().union(*cut).difference(known)
+        # Chunks whose only space is the first character are encoded in rows: ids with a space show where each begins.
+        single = [x for x in new if x[:1] == " " and not x[-1].isspace() and " " not in x[1:]]
+        for k in range(0, len(single), 1000):
+            row = single[k : k + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(row)], add_special_tokens=False)[0].ids, "<u4")
+            raw, first = ids.tobytes(), (4 * np.flatnonzero(self.opens[ids])).tolist()
+            known.update(zip(row, (raw[a:b] for a, b in zip(first, [*first[1:], len(raw)], strict=True))))
+        other = list(new.difference(single))
+        for chunk, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            known[chunk] = np.array(found.ids, "<u4").tobytes()
         for chunks in cut:
             yield np.frombuffer(b"".join(map(known.__getitem__, chunks)), "<u4")
         if len(known) > REMEMBERED:
@@ -65,7 +77,7 @@ class ChunkEncoder:
     @staticmethod
     def _chunks(text: str) -> list[str]:
         found = text.split(" ")
-        if "" in found or not text.isprintable() and any(x[-1].isspace() or x[0].isspace() for x in found):
+        if WIDE_SPACE.search(text):
             # A space beside other white space is no safe cut, so such chunks stay together.
             joined: list[str] = []
             for k, x in enumerate(found):
@@ -78,6 +90,11 @@ class ChunkEncoder:
         return [found[0], *[" " + x for x in found[1:]]]
 
 
+@lru_cache(maxsize=1)
+def chunk_encoder(content: bytes) -> ChunkEncoder:
+    return ChunkEncoder(content)
+
+
 def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
     """Lengths of an optimal prefix code with at most ``most`` bits, by package-merge; 0 for ids that don't occur."""
     ids = np.flatnonzero(counts)
@@ -153,7 +170,7 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     content = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())  # the size of a vocabulary
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(content.value)
+        encoder = chunk_encoder(content.value)
         kind = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
