@@ -8,8 +8,8 @@ hand the caller plain Python rows.  Results are built with
 
 * :func:`map_rows`         one row in, one row out, optional per-task setup;
 * :func:`flat_map_rows`    one row in, any number of rows out;
-* :func:`keyed_fold`       ordered fold with an associative combiner, per key
-  (running result per row) or per window (one result per window);
+* :func:`keyed_fold`       ordered fold with an associative combiner, running per key;
+* :func:`window_fold`      the same fold with one result per window;
 * :func:`apply_per_window` a function over all rows of each window at once;
 * :func:`run_state_machine` a per-key state machine over rows in order.
 """
@@ -82,6 +82,32 @@ def _sorted_rows(table: pa.Table, order: Sequence[str]) -> list[dict]:
     return table.sort_by([(c, "ascending") for c in order]).to_pylist()
 
 
+def _fold(rows: list[dict], acc: tuple | None, value_cols: Sequence[str], combine: Callable[[tuple, tuple], tuple]) -> list[tuple]:
+    """The accumulator after each row, starting from ``acc``."""
+    running = []
+    for r in rows:
+        v = tuple(r[c] for c in value_cols)
+        acc = v if acc is None else combine(acc, v)
+        running.append(acc)
+    return running
+
+
+def _chunk_totals(base: DataFrame, group_cols: Sequence[str], order: Sequence[str], value_cols: Sequence[str],
+                  combine: Callable[[tuple, tuple], tuple], out_cols: Sequence[T.StructField]) -> DataFrame:
+    """One row per group: its columns and the fold of its rows in ``order``, named as in ``out_cols`` with ``_t_`` before."""
+    names = [f"_t_{f.name}" for f in out_cols]
+    schema = T.StructType([base.schema[k] for k in group_cols] + [T.StructField(n, f.dataType) for n, f in zip(names, out_cols)])
+    arrow = to_arrow_schema(schema)
+
+    def total(table: pa.Table) -> pa.Table:
+        rows = _sorted_rows(table, order)
+        row = {k: rows[0][k] for k in group_cols} | dict(zip(names, _fold(rows, None, value_cols, combine)[-1]))
+        return pa.Table.from_pylist([row], schema=arrow)
+
+    # Python gets only the columns that the fold reads.
+    return base.select(*dict.fromkeys([*group_cols, *order, *value_cols])).groupBy(*group_cols).applyInArrow(total, schema)
+
+
 def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], value_cols: Sequence[str],
                combine: Callable[[tuple, tuple], tuple], out_cols: Sequence[T.StructField],
                slice_col: str = ordering.SLICE) -> DataFrame:
@@ -93,37 +119,13 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], value_c
     computed from one total per chunk.  ``df`` must carry ``slice_col``.
     Output: the input columns plus ``out_cols`` (the running accumulator).
     """
-    spark = df.sparkSession
-    ship_package(spark)
-    keys = list(keys)
-    value_cols = list(value_cols)
-    acc_names = [f.name for f in out_cols]
-    base = df.repartition(*keys, slice_col)
+    ship_package(df.sparkSession)
+    keys, acc_names = list(keys), [f.name for f in out_cols]
     group_cols = [*keys, slice_col]
+    base = df.repartition(*group_cols)
+    totals = _chunk_totals(base, group_cols, order, value_cols, combine, out_cols)
 
-    def fold(rows: list[dict], acc):
-        running = []
-        for r in rows:
-            v = tuple(r[c] for c in value_cols)
-            acc = v if acc is None else combine(acc, v)
-            running.append(acc)
-        return acc, running
-
-    total_schema = T.StructType([df.schema[k] for k in keys] + [T.StructField(slice_col, T.LongType())]
-                                + [T.StructField(f"_t_{n}", f.dataType) for n, f in zip(acc_names, out_cols)])
-    arrow_total = to_arrow_schema(total_schema)
-
-    def chunk_total(table: pa.Table) -> pa.Table:
-        rows = _sorted_rows(table, order)
-        acc, _ = fold(rows, None)
-        row = {k: rows[0][k] for k in group_cols}
-        row.update({f"_t_{n}": a for n, a in zip(acc_names, acc)})
-        return pa.Table.from_pylist([row], schema=arrow_total)
-
-    totals = base.groupBy(*group_cols).applyInArrow(chunk_total, total_schema)
-
-    prefix_schema = T.StructType([df.schema[k] for k in keys] + [T.StructField(slice_col, T.LongType()),
-                                                                 T.StructField("_p_has", T.BooleanType())]
+    prefix_schema = T.StructType([df.schema[k] for k in group_cols] + [T.StructField("_p_has", T.BooleanType())]
                                  + [T.StructField(f"_p_{n}", f.dataType) for n, f in zip(acc_names, out_cols)])
     arrow_prefix = to_arrow_schema(prefix_schema)
 
@@ -148,17 +150,36 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], value_c
         rows = _sorted_rows(table, order)
         first = rows[0]
         start = tuple(first[f"_p_{n}"] for n in acc_names) if first["_p_has"] else None
-        _, running = fold(rows, start)
-        out = []
-        for r, acc in zip(rows, running):
-            o = {c: r[c] for c in in_cols}
-            o.update(dict(zip(acc_names, acc)))
-            out.append(o)
+        out = [{c: r[c] for c in in_cols} | dict(zip(acc_names, acc))
+               for r, acc in zip(rows, _fold(rows, start, value_cols, combine))]
         return pa.Table.from_pylist(out, schema=arrow_out)
 
     return ordering.null_safe_join(base, prior, group_cols, "left").groupBy(*group_cols).applyInArrow(finish, out_schema)
 
 
+def window_fold(df: DataFrame, window_keys: Sequence[str], order: Sequence[str], value_cols: Sequence[str],
+                combine: Callable[[tuple, tuple], tuple], out_cols: Sequence[T.StructField],
+                slice_col: str = ordering.SLICE) -> DataFrame:
+    """Fold of ``value_cols`` in ``order``: one result per window.
+
+    ``window_keys`` name a window, such as a sensor and a window start; ``combine``
+    is as in :func:`keyed_fold`.  A window is folded per slice first, so a busy
+    one is spread over tasks.  Output: ``window_keys`` and ``out_cols``.
+    """
+    ship_package(df.sparkSession)
+    window_keys = list(window_keys)
+    totals = _chunk_totals(df, [*window_keys, slice_col], order, value_cols, combine, out_cols)
+    schema = T.StructType([df.schema[k] for k in window_keys] + list(out_cols))
+    arrow = to_arrow_schema(schema)
+
+    def result(table: pa.Table) -> pa.Table:
+        rows = _sorted_rows(table, [slice_col])
+        acc = _fold(rows, None, [f"_t_{f.name}" for f in out_cols], combine)[-1]
+        return pa.Table.from_pylist([{k: rows[0][k] for k in window_keys} | dict(zip(schema.names[len(window_keys):], acc))], schema=arrow)
+
+    return totals.groupBy(*window_keys).applyInArrow(result, schema)
+
+
 def apply_per_window(df: DataFrame, window_keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                      schema: T.StructType | str) -> DataFrame:
     """``fn(rows_of_one_window) -> rows`` once per window (pandas in, pandas out).

@@ -141,16 +141,15 @@ def user_state_machine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- a caller-defined source ----------------------------------------------------------
 
-ROW_GROUP_SOURCE = "eddy_row_groups"
+PARQUET_RANGES = "eddy_parquet_ranges"
 
 
 def user_defined_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The gateway file lines read through a caller-defined parallel source (one task per row group)."""
-    from eddy.sources.custom import ParquetRowGroupSource, register
+    """The gateway file lines read through a caller-defined parallel source (one task per range of a file)."""
+    from eddy.sources.custom import ParquetRangeSource, register
 
-    register(spark, ROW_GROUP_SOURCE, ParquetRowGroupSource)
-    path = table_path(base_dir, "sensor_files").removeprefix("file:")
-    return spark.read.format(ROW_GROUP_SOURCE).option("path", path).load()
+    register(spark, PARQUET_RANGES, ParquetRangeSource)
+    return spark.read.format(PARQUET_RANGES).option("path", table_path(base_dir, "sensor_files")).load()
 
 
 # -- a caller-defined sink --------------------------------------------------------------
@@ -162,12 +161,12 @@ SINK_ROWS_SCHEMA = T.StructType([
 ])
 
 
-def user_defined_sink(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def user_defined_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid gateway readings written through a caller-defined per-task sink; returns what it wrote."""
     from eddy.plans.gateway import gateway_readings, landing_file_lines
     from eddy.sinks.custom import JsonLinesWriter, write_each_row
 
-    folder = out_dir or new_work_path(spark, "row-sink")
+    folder = new_work_path(spark, "row-sink")
     rows = gateway_readings(landing_file_lines(spark, base_dir)).select(
         "file_name", "line_no", "sensor_id", F.unix_seconds("event_time").alias("event_seconds"), "temperature"
     )

@@ -250,7 +250,9 @@ def sensor_event_window_min(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sensor_late_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every emission of the 15 s window job: the on-time firing and each late update."""
-    classified = classified_readings(spark, base_dir)
+    classified = ordering.materialize(classified_readings(spark, base_dir).where(F.col("status") != lateness.TOO_LATE).select(
+        "sensor_id", "window_start", "status", "temperature", "event_time", *ARRIVAL
+    ), "classified-readings")
     return lateness.window_emissions(classified, ["sensor_id"], "temperature", "event_time", ARRIVAL).select(
         "sensor_id", "window_start", "emit_no", "min_temperature", "last_event_time",
         F.col("n_rows").alias("n_readings"),

@@ -9,12 +9,16 @@ For idempotent sinks, key writes by ``(partition_id, epoch_id)``.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eddy.session import ship_package
+from eddy.sources.files import file_system
 
 
 class RowWriter:
@@ -63,30 +67,41 @@ def write_each_row_stream(stream: DataFrame, writer: RowWriter, checkpoint: str,
 
 
 class JsonLinesWriter(RowWriter):
-    """Example sink: one JSON-lines file per (epoch, partition) in a folder.
+    """Example sink: one JSON-lines file per (epoch, partition) in a shared folder.
 
-    A rerun of the same task overwrites its own file, so retries do not
-    duplicate rows.
+    ``folder`` is a path or URI that every executor can reach.  Each attempt
+    writes a hidden file of its own and renames it when it is complete, so
+    readers never see part of a file.  A partition whose file is there has been
+    written by an earlier attempt and is skipped: rows of another run need
+    another folder or epoch.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder.removeprefix("file:")
+        self.folder = folder
         self._out = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        import os
-
-        os.makedirs(self.folder, exist_ok=True)
-        self._out = open(os.path.join(self.folder, f"part-{epoch_id:06d}-{partition_id:05d}.jsonl"), "w",
-                         encoding="utf-8")
+        self._system, folder = file_system(self.folder)
+        name = f"part-{epoch_id:06d}-{partition_id:05d}"
+        self._final, self._attempt = f"{folder}/{name}.jsonl", f"{folder}/_{name}-{uuid.uuid4().hex}"
+        if self._written():
+            return False
+        self._system.create_dir(folder, recursive=True)
+        self._out = self._system.open_output_stream(self._attempt)
         return True
 
-    def process(self, row) -> None:
-        import json
+    def _written(self) -> bool:
+        return self._system.get_file_info(self._final).type != fs.FileType.NotFound
 
-        self._out.write(json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n")
+    def process(self, row) -> None:
+        self._out.write((json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n").encode())
 
     def close(self, error: BaseException | None) -> None:
-        if self._out is not None:
-            self._out.close()
-            self._out = None
+        if self._out is None:
+            return
+        self._out.close()
+        self._out = None
+        if error is not None or self._written():
+            self._system.delete_file(self._attempt)
+        else:
+            self._system.move(self._attempt, self._final)

@@ -6,7 +6,8 @@ A caller subclasses :class:`SplitSource` and says three things:
   now, in a stable order; new splits may be appended over time;
 * ``open(split)`` / ``close()`` - per-split setup and teardown on the
   executor (a connection, a file handle);
-* ``rows(split)`` - the rows (tuples) of one open split.
+* ``rows(split)`` - the rows of one open split, as tuples or, faster, as Arrow
+  record batches.
 
 :func:`register` turns it into a Spark data source.  A batch read has one
 task per split.  A streaming read's offset is the number of splits consumed,
@@ -16,8 +17,12 @@ micro-batch reads the newly appended splits in parallel.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (
     DataSource,
@@ -25,8 +30,11 @@ from pyspark.sql.datasource import (
     DataSourceStreamReader,
     InputPartition,
 )
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eddy.sources.files import file_system
+
 
 class SplitSource:
     """Base class for caller-defined sources (see the module docstring)."""
@@ -43,7 +51,7 @@ class SplitSource:
     def open(self, split: str) -> None:
         return None
 
-    def rows(self, split: str) -> Iterator[tuple]:
+    def rows(self, split: str) -> Iterator[tuple] | Iterator[pa.RecordBatch]:
         raise NotImplementedError
 
     def close(self) -> None:
@@ -119,44 +127,62 @@ def register(spark: SparkSession, name: str, source_cls: type[SplitSource]) -> N
     spark.dataSource.register(_Source)
 
 
-class ParquetRowGroupSource(SplitSource):
-    """Example source: the row groups of a Parquet file, one split each.
+class ParquetRangeSource(SplitSource):
+    """Example source: byte ranges of the Parquet files of a table, one split each.
 
-    Options: ``path`` (a Parquet file), ``columns`` (comma-separated).
-    Each split opens the file, reads one row group with pyarrow and closes
-    it again.
+    Options: ``path`` (a file or a folder of files, as a path or URI),
+    ``columns`` (comma-separated) and ``split_bytes``.  Splits follow from the
+    file listing alone; the task of a range reads the row groups that begin in
+    it.  Files are ordered by the time they were written, so files added to
+    the folder extend the list of splits.
     """
 
-    def schema(self) -> StructType:
-        import pyarrow.parquet as pq
+    SPLIT_BYTES = 128 << 20
 
-        from pyspark.sql.pandas.types import from_arrow_schema
-
-        arrow = pq.read_schema(self.options["path"])
-        cols = self._columns()
-        if cols:
-            arrow = __import__("pyarrow").schema([arrow.field(c) for c in cols])
-        return from_arrow_schema(arrow)
+    def _files(self) -> list[fs.FileInfo]:
+        system, path = file_system(self.options["path"])
+        found = system.get_file_info(path)
+        if found.type == fs.FileType.NotFound:
+            raise FileNotFoundError(self.options["path"])
+        if found.type == fs.FileType.File:
+            return [found]
+        files = [f for f in system.get_file_info(fs.FileSelector(path, recursive=True)) if f.type == fs.FileType.File]
+        hidden = lambda f: any(part[:1] in ("_", ".") for part in f.path[len(found.path):].split("/"))
+        return sorted((f for f in files if f.size and not hidden(f)), key=lambda f: (f.mtime_ns or 0, f.path))
 
     def _columns(self) -> list[str] | None:
         cols = self.options.get("columns")
         return [c.strip() for c in cols.split(",")] if cols else None
 
-    def splits(self) -> Sequence[str]:
-        import pyarrow.parquet as pq
+    def schema(self) -> StructType:
+        files = self._files()
+        if not files:
+            raise FileNotFoundError(f"no files in {self.options['path']}")
+        system, _ = file_system(self.options["path"])
+        with system.open_input_file(files[0].path) as file:
+            arrow = pq.read_schema(file)
+        cols = self._columns()
+        return from_arrow_schema(pa.schema([arrow.field(c) for c in cols]) if cols else arrow)
 
-        n = pq.ParquetFile(self.options["path"]).num_row_groups
-        return [str(i) for i in range(n)]
+    def splits(self) -> Sequence[str]:
+        step = int(self.options.get("split_bytes", self.SPLIT_BYTES))
+        return [json.dumps([f.path, at, at + step]) for f in self._files() for at in range(0, f.size, step)]
 
     def open(self, split: str) -> None:
-        import pyarrow.parquet as pq
-
-        self._file = pq.ParquetFile(self.options["path"])
-
-    def rows(self, split: str) -> Iterator[tuple]:
-        table = self._file.read_row_group(int(split), columns=self._columns())
-        for batch in table.to_batches():
-            yield from zip(*[col.to_pylist() for col in batch.columns])
+        system, _ = file_system(self.options["path"])
+        self._file = pq.ParquetFile(system.open_input_file(json.loads(split)[0]))
+
+    def rows(self, split: str) -> Iterator[pa.RecordBatch]:
+        _, start, stop = json.loads(split)
+        meta = self._file.metadata
+        begins = [meta.row_group(k).column(0).data_page_offset for k in range(meta.num_row_groups)]
+        mine = [k for k, at in enumerate(begins) if start <= at < stop]
+        if not mine:
+            return
+        names = self._columns() or self._file.schema_arrow.names
+        types = to_arrow_schema(from_arrow_schema(pa.schema([self._file.schema_arrow.field(c) for c in names])))
+        for batch in self._file.iter_batches(row_groups=mine, columns=names):
+            yield from pa.Table.from_batches([batch]).select(names).cast(types).to_batches()
 
     def close(self) -> None:
-        self._file = None
+        self._file.close(force=True)

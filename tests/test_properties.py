@@ -75,6 +75,20 @@ def test_keyed_fold_equals_sequential_model(spark, rows, rows_per_slice):
     assert got == sorted(want)
 
 
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=ROWS, rows_per_slice=st.sampled_from([1, 3, 1000]))
+def test_window_fold_equals_sequential_model(spark, rows, rows_per_slice):
+    frame = _frame(spark, rows, rows_per_slice).withColumn("window", F.floor(F.col("seq") / 5))
+    folded = udfs.window_fold(
+        frame, ["k", "window"], ["seq"], ["seq", "seq"], lambda acc, row: (acc[0], row[1]),
+        [T.StructField("first_seq", T.LongType()), T.StructField("last_seq", T.LongType())],
+    )
+    want: dict[tuple, tuple] = {}
+    for i, (k, _) in enumerate(rows):
+        want[k, i // 5] = (want.get((k, i // 5), (i,))[0], i)
+    assert {(r.k, r.window): (r.first_seq, r.last_seq) for r in folded.collect()} == want
+
+
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=ROWS, rows_per_slice=st.sampled_from([1, 4, 1000]))
 def test_running_sum_and_sessions_match_model(spark, rows, rows_per_slice):

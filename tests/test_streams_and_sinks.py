@@ -6,6 +6,7 @@ import sys
 
 import compare
 from pyspark import cloudpickle
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from eddy.operators import ordering
@@ -16,7 +17,7 @@ from eddy.sinks.custom import JsonLinesWriter, write_each_row
 from eddy.sinks.keyvalue import write_hash
 from eddy.sinks.search import bulk_lines, send
 from eddy.sinks.text import write_single_text
-from eddy.sources.custom import ParquetRowGroupSource, register
+from eddy.sources.custom import ParquetRangeSource, register
 from eddy.sources.tables import read_table, table_path
 from eddy.streaming import jobs, replay
 
@@ -135,13 +136,29 @@ def test_row_sink_writes_every_row_once(spark, small_dir):
     assert spark.read.json(folder).count() == rows.count()
 
 
+def test_row_sink_leaves_nothing_of_a_failed_attempt(tmp_path):
+    row = Row(n=1)
+    failed, retried, late = (JsonLinesWriter(f"file:{tmp_path}") for _ in range(3))
+    for writer in (failed, retried, late):
+        assert writer.open(0, 0)
+        writer.process(row)
+    failed.close(ValueError("lost"))
+    retried.close(None)
+    late.close(None)
+    assert [p.name for p in tmp_path.iterdir()] == ["part-000000-00000.jsonl"]
+    assert not JsonLinesWriter(str(tmp_path)).open(0, 0)
+
+
 def test_split_source_reads_batch_and_stream(spark, small_dir):
-    register(spark, "test_row_groups", ParquetRowGroupSource)
-    path = table_path(small_dir, "sensor_files").removeprefix("file:")
-    batch = spark.read.format("test_row_groups").option("path", path).load()
+    register(spark, "test_ranges", ParquetRangeSource)
+    path = new_work_path(spark, "range-table")
+    read_table(spark, small_dir, "sensor_files").repartition(3).write.option("parquet.block.size", 4096).parquet(path)
+    small = spark.read.format("test_ranges").option("path", path).option("split_bytes", 3000).load()
+    assert compare.diff(small, small_dir, gateway_sql.USER_DEFINED_SOURCE_SQL) == ""
+    batch = spark.read.format("test_ranges").option("path", path).load()
     assert compare.diff(batch, small_dir, gateway_sql.USER_DEFINED_SOURCE_SQL) == ""
     work = new_work_path(spark, "split-stream")
-    stream = spark.readStream.format("test_row_groups").option("path", path).load()
+    stream = spark.readStream.format("test_ranges").option("path", path).load()
     q = (stream.writeStream.format("parquet").option("path", f"{work}/out")
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
