@@ -187,18 +187,23 @@ def sensor_session_min(spark: SparkSession, base_dir: str, gap_seconds: int = 5,
                        rows_per_slice: int = ordering.DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """Per sensor, event-time sessions with a 5 s gap: lowest temperature, last-arrived time.
 
-    Sessions are found by gaps and islands over event time, sliced by event
-    time, so a sensor that never pauses is still split over many tasks.
+    Sessions depend on a sensor's distinct event times only, so its readings are
+    first reduced to one row for each.  Gaps and islands are found over slices
+    of event time, so a sensor that never pauses is still split over many tasks.
     """
-    readings = ordering.materialize(valid_readings(topic(spark, base_dir)), "sensor-readings")
-    slices = ordering.plan_slices(readings.select("event_time"), "event_time", rows_per_slice)
-    sliced = ordering.with_slice(readings, "event_time", slices)
-    tagged = windows.sessions(sliced, "event_time", gap_seconds, ["event_time", *ARRIVAL], ["sensor_id"])
+    times = ordering.materialize(valid_readings(topic(spark, base_dir)).groupBy("sensor_id", "event_time").agg(
+        windows.min_with_nan("temperature").alias("temperature"),
+        F.max(F.struct(*ARRIVAL)).alias("last_arrival"),
+        F.count(F.lit(1)).alias("n"),
+    ), "sensor-times")
+    slices = ordering.plan_slices(times.select("event_time"), "event_time", rows_per_slice)
+    sliced = ordering.with_slice(times, "event_time", slices)
+    tagged = windows.sessions(sliced, "event_time", gap_seconds, ["event_time"], ["sensor_id"])
     return tagged.groupBy("sensor_id", "session_start").agg(
         (F.max("event_time") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
         windows.min_with_nan("temperature").alias("min_temperature"),
-        windows.last_arrived("event_time", ARRIVAL).alias("last_event_time"),
-        F.count(F.lit(1)).alias("n_readings"),
+        F.max_by("event_time", "last_arrival").alias("last_event_time"),
+        F.sum("n").alias("n_readings"),
     )
 
 
