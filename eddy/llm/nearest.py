@@ -24,6 +24,8 @@ from eddy.session import ship_package
 #: Vectors in a block of candidates, and queries that one step compares with a block.
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 256
+#: Queries that one task holds beside its block, about.
+PART_ROWS = 65_536
 #: How much of every list has been read after each stride.
 STRIDES = (0.5, 0.75, 1.0)
 
@@ -101,7 +103,8 @@ def best_matches(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
 
     ``vectors`` has ``vec_id`` (long) and ``v`` (array of long); ``is_query`` selects the
     queries.  Returns ``query_id, rank, vec_id, score``, ties by smaller ``vec_id``.
-    Queries meet the candidates block by block, so each task holds one block.
+    Queries meet the candidates part by part and block by block, so each task holds
+    one part of the queries and one block.
     Shorter vectors count as ending in zeros.  Repeated rows are candidates, and
     queries, of their own.  A null id can't be told and takes no part.
     """
@@ -109,12 +112,12 @@ def best_matches(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     vectors, key = row_keyed(vectors)
     rows = vectors.where(F.col("vec_id").isNotNull()).select("vec_id", F.xxhash64(key).alias("key"), "v")
     rows = staged(rows, "vectors")
-    n = rows.count()
-    blocks = n // BLOCK_ROWS + 1
-    held = rows.select(F.pmod("key", F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"), "key", "vec_id", "v")
-    asked = rows.where(is_query).select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"), "key", "vec_id", "v")
-    met = held.unionByName(asked).withColumn("part", F.lit(0))
-    found = met.repartition("block").sortWithinPartitions("block", "part").mapInArrow(_search(k), "query_id long, query_key long, vec_id long, score long")
+    blocks, parts = (found // size + 1 for found, size in zip(rows.agg(F.count("*"), F.count_if(is_query)).first(), (BLOCK_ROWS, PART_ROWS)))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    one_of = lambda n: F.pmod("key", F.lit(n)).cast("int")
+    held = rows.select(one_of(blocks).alias("block"), each(parts).alias("part"), F.lit(False).alias("asks"), "key", "vec_id", "v")
+    asked = rows.where(is_query).select(each(blocks).alias("block"), one_of(parts).alias("part"), F.lit(True).alias("asks"), "key", "vec_id", "v")
+    found = held.unionByName(asked).repartition("block", "part").sortWithinPartitions("block", "part").mapInArrow(_search(k), "query_id long, query_key long, vec_id long, score long")
     order = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

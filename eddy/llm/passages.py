@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.llm.components import components
@@ -33,6 +33,8 @@ REACH = 4
 PASSAGE_WORDS = 24
 #: Paragraphs of one likely group that one task compares at most, twice.
 GROUP_BLOCK = 2000
+#: A piece that stands in more places than this is combined before it is shuffled.
+FREQUENT = 5000
 STEPS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -157,8 +159,9 @@ def _compare(least: float):
 def similar_paragraphs(texts: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Classes of different lines that are similar, directly or over others: ``line`` (its hash) and ``root``."""
     buckets = lines.select("line", F.posexplode("bands").alias("band", "bucket"))
-    lowest = F.min("line").over(Window.partitionBy("band", "bucket"))
-    likely = components(buckets.select("line", lowest.alias("other")).where("line <> other"))
+    ends = buckets.groupBy("band", "bucket").agg(F.min("line").alias("lowest"), F.max("line").alias("highest"))
+    mixed = staged(ends.where("lowest <> highest").drop("highest"), "buckets")
+    likely = components(buckets.join(mixed, ["band", "bucket"]).select("line", "lowest"))
     each = lines.join(likely, F.col("line") == F.col("node")).groupBy("root", "line").agg(F.min(F.struct("file", "row", "start", "stop")).alias("at"))
     asked = each.groupBy("at.file", "at.row").agg(F.collect_list(F.struct("root", "line", "at.start", "at.stop")).alias("asked"))
     sets = staged(texts.join(asked, ["file", "row"]).select("text", "asked").mapInArrow(_line_sets, "root long, line long, found binary"), "shingles")
@@ -173,6 +176,20 @@ def similar_paragraphs(texts: DataFrame, lines: DataFrame, least: float = SIMILA
     return components(links).select(F.col("node").alias("line"), "root")
 
 
+def shared_pieces(pieces: DataFrame, who: Column) -> DataFrame:
+    """The pieces that stand in more than one document, with ``first``, the least ``who`` that holds each.
+
+    Pieces of equal words meet in one task, but for frequent ones: of those only
+    each task's least and greatest documents are shuffled, and joined back.
+    """
+    frequent = staged(pieces.groupBy("piece").count().where(F.col("count") > FREQUENT).select("piece"), "frequent")
+    ends = [F.min(who).alias("first"), F.max(who).alias("last")]
+    often = staged(pieces.join(frequent, "piece").groupBy("piece").agg(*ends), "frequent-ends")
+    same = Window.partitionBy("piece")
+    rest = pieces.join(frequent, "piece", "left_anti").select("*", F.min(who).over(same).alias("first"), F.max(who).over(same).alias("last"))
+    return rest.unionByName(pieces.join(often, "piece")).where("first <> last").drop("last")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every place where a document holds a passage that another document also holds.
 
@@ -189,9 +206,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     owner = f"file long, row long, doc_id {id_type}"
     who = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "file", "row")
 
-    pieces = texts.mapInArrow(_pieces, f"{owner}, piece long, place long, words long, start long, stop long")
-    same = Window.partitionBy("piece")
-    shared = pieces.select("*", F.min(who).over(same).alias("first"), F.max(who).over(same).alias("last")).where("first <> last")
+    pieces = staged(texts.mapInArrow(_pieces, f"{owner}, piece long, place long, words long, start long, stop long"), "pieces")
+    shared = shared_pieces(pieces, who)
     in_text = Window.partitionBy("file", "row").orderBy("place")
     runs = shared.withColumn("run", F.col("place") - F.row_number().over(in_text))
     exact = runs.groupBy("file", "row", "doc_id", "run").agg(

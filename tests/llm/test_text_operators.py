@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eddy.llm import bpe_tree, chat, language, mixing, nearest, passages, quality, sharding, simhash, token_files
 from eddy.llm.components import components
+from eddy.llm.tables import staged
 
 VOWELS = {"en": ["the", "and", "ing", "wh", "th", "er"], "de": ["sch", "ein", "ung", "ch", "keit", "ü"], "fr": ["eau", "ou", "que", "è", "ment", "ai"], "es": ["ción", "os", "ll", "rr", "ado", "ñ"]}
 
@@ -222,7 +223,10 @@ def test_shards_are_even_and_keep_copies_together(docs, rows, empty):
     assert sharding.balanced_shards(empty, 5).count() == 0
 
 
-def test_best_matches_equal_all_scores(spark):
+@pytest.mark.parametrize("block, part", [(nearest.BLOCK_ROWS, nearest.PART_ROWS), (200, 4)])
+def test_best_matches_equal_all_scores(spark, monkeypatch, block, part):
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", block)
+    monkeypatch.setattr(nearest, "PART_ROWS", part)
     rng = np.random.default_rng(4)
     vectors = rng.integers(-9, 10, (700, 8))
     vectors[50:60] = vectors[0]
@@ -264,6 +268,14 @@ def test_shared_passages_are_found_and_cut_once(docs, rows, empty):
     assert left[2] == rows[2][1] and passages.repeated_passages(empty).count() == 0
 
 
+def test_frequent_pieces_give_the_same_passages(docs, monkeypatch):
+    columns = ["file", "row", "start", "stop", "kind", "first_doc_id", "removed"]
+    docs = staged(docs.select("doc_id", "text"), "documents")
+    usual = found(passages.repeated_passages(docs), *columns)
+    monkeypatch.setattr(passages, "FREQUENT", 2)
+    assert usual and found(passages.repeated_passages(docs), *columns) == usual
+
+
 def test_similar_paragraphs_need_the_exact_similarity(spark):
     rng = random.Random(8)
     base = words(rng, 120)
