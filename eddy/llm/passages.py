@@ -45,14 +45,19 @@ def _joined(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(mix(words + mix(place + np.uint64(9))), starts)
 
 
-def cuts(words: np.ndarray) -> np.ndarray:
-    """First words of the pieces of a text."""
-    h = shingles(words, 3)
-    if len(h) <= 2 * REACH:
-        return np.zeros(1, np.int64)
-    least = np.lib.stride_tricks.sliding_window_view(h, 2 * REACH + 1).min(axis=1)
-    found = np.flatnonzero(h[REACH:-REACH] == least) + REACH
-    return np.concatenate([[0], found])
+def cuts(words: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """First words of all pieces of a block of texts; ``of`` has each text's bounds in the words."""
+    h, begins = shingles(words, 3), of[:-1][of[1:] > of[:-1]]
+    n = len(h) - 2 * REACH
+    if n <= 0:
+        return begins
+    least = h[:n]
+    for k in range(1, 2 * REACH + 1):
+        least = np.minimum(least, h[k : k + n])
+    found = np.flatnonzero(h[REACH : REACH + n] == least) + REACH
+    text = np.searchsorted(of, found, "right") - 1
+    # Only words of the same text decide about a cut.
+    return np.union1d(begins, found[(found - REACH >= of[text]) & (found + REACH + 3 <= of[text + 1])])
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,15 +65,14 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, bounds in text_blocks(batch.column("text")):
             starts, ends, of = spans(data, bounds)
-            words, found = span_hashes(data, starts, ends), []
-            for k in range(len(bounds) - 1):
-                if of[k + 1] > of[k]:
-                    at = cuts(own := words[of[k] : of[k + 1]])
-                    last = np.append(at[1:], len(own))
-                    found.append((np.full(len(at), first + k), _joined(own, at), np.arange(len(at)), last - at, starts[of[k] + at] - bounds[k], ends[of[k] + last - 1] - bounds[k]))
-            if found:
-                at, h, *rest = (np.concatenate(x) for x in zip(*found))
-                yield _rows(batch, at, ["piece", "place", "words", "start", "stop"], [h.view(np.int64), *rest])
+            if not len(starts):
+                continue
+            words = span_hashes(data, starts, ends)
+            at = cuts(words, of)
+            text, last = np.searchsorted(of, at, "right") - 1, np.append(at[1:], len(words))
+            place = np.arange(len(at)) - np.searchsorted(at, of[text])
+            values = [_joined(words, at).view(np.int64), place, last - at, starts[at] - bounds[text], ends[last - 1] - bounds[text]]
+            yield _rows(batch, first + text, ["piece", "place", "words", "start", "stop"], values)
 
 
 def _rows(batch: pa.RecordBatch, at: np.ndarray, names: list[str], values: list) -> pa.RecordBatch:
@@ -76,33 +80,29 @@ def _rows(batch: pa.RecordBatch, at: np.ndarray, names: list[str], values: list)
     return pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(at)) for c in keys), *values], [*keys, *names])
 
 
-def _line_words(data: np.ndarray, bounds: np.ndarray, least: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """For every line with enough words: its text, first and last byte in the text, and its words' hashes."""
-    starts, ends, of = spans(data, bounds)
-    words = span_hashes(data, starts, ends)
-    edges = np.union1d(np.flatnonzero(data == 10), bounds)
-    first = np.searchsorted(starts, edges)
-    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-        if b - a >= least:
-            text = int(np.searchsorted(of, a, "right")) - 1
-            yield text, int(starts[a] - bounds[text]), int(ends[b - 1] - bounds[text]), words[a:b]
-
-
 def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line of enough words: its text's row, its hash, bytes and MinHash bands."""
     for batch in batches:
         for first, data, bounds in text_blocks(batch.column("text")):
-            found = list(_line_words(data, bounds, LINE_WORDS))
-            if not found:
+            starts, ends, of = spans(data, bounds)
+            edges = np.searchsorted(starts, np.union1d(np.flatnonzero(data == 10), bounds))
+            size = np.diff(edges)
+            a, size = edges[:-1][size >= LINE_WORDS], size[size >= LINE_WORDS]
+            if not len(a):
                 continue
-            sets = [shingles(x[3], SHINGLE) for x in found]
-            at = np.concatenate([[0], np.cumsum([len(x) for x in sets])[:-1]])
-            flat = np.concatenate(sets)
-            least = np.stack([np.minimum.reduceat(flat * step, at) for step in STEPS]).reshape(BANDS, BAND_ROWS, -1)
+            # The words of these lines in a row; line k begins at at[k].
+            at = np.cumsum(size) - size
+            words = span_hashes(data, starts, ends)[np.arange(size.sum()) + np.repeat(a - at, size)]
+            inside = np.ones(len(words), bool)
+            for k in range(1, SHINGLE):
+                inside[at + size - k] = False
+            flat, begins = shingles(words, SHINGLE)[inside[: 1 - SHINGLE]], at - (SHINGLE - 1) * np.arange(len(at))
+            least = np.stack([np.minimum.reduceat(flat * step, begins) for step in STEPS]).reshape(BANDS, BAND_ROWS, -1)
             bands = sum(mix(least[:, r] + np.uint64(r + 1)) for r in range(BAND_ROWS))
-            lines = np.array([mix(_joined(x[3], np.zeros(1, np.int64)))[0] for x in found]).view(np.int64)
             lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.T.ravel().view(np.int64))
-            yield _rows(batch, np.array([first + x[0] for x in found]), ["line", "start", "stop", "bands"], [lines, np.array([x[1] for x in found]), np.array([x[2] for x in found]), lists])
+            text = np.searchsorted(of, a, "right") - 1
+            values = [mix(_joined(words, at)).view(np.int64), starts[a] - bounds[text], ends[a + size - 1] - bounds[text], lists]
+            yield _rows(batch, first + text, ["line", "start", "stop", "bands"], values)
 
 
 def _line_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
