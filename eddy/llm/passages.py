@@ -210,9 +210,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = shared_pieces(pieces, who)
     in_text = Window.partitionBy("file", "row").orderBy("place")
     runs = shared.withColumn("run", F.col("place") - F.row_number().over(in_text))
-    exact = runs.groupBy("file", "row", "doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"), F.min("first").alias("first"),
-    ).where(F.col("words") >= PASSAGE_WORDS)
+    long = runs.withColumn("length", F.sum("words").over(Window.partitionBy("file", "row", "run"))).where(F.col("length") >= PASSAGE_WORDS)
+    # A run is cut where another document begins to keep it, so only what that one holds goes.
+    in_first = Window.partitionBy("file", "row", "first").orderBy("place")
+    exact = long.withColumn("part", F.col("place") - F.row_number().over(in_first)).groupBy("file", "row", "doc_id", "first", "part").agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop"),
+    )
 
     lines = staged(texts.mapInArrow(_lines, f"{owner}, line long, start long, stop long, bands array<long>"), "lines")
     classes = similar_paragraphs(texts.select("file", "row", "text"), lines)

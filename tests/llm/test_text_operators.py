@@ -283,3 +283,13 @@ def test_similar_paragraphs_need_the_exact_similarity(spark):
     table = [(k, " ".join(x)) for k, x in enumerate([base, near, far, words(rng, 120)])]
     got = passages.repeated_passages(spark.createDataFrame(table, "doc_id long, text string")).where("kind = 'similar'").collect()
     assert {r.doc_id for r in got} == {0, 1}
+
+
+def test_a_passage_beside_an_older_one_stays_once(spark):
+    rng = random.Random(12)
+    x, y, *own = (words(rng, 60) for _ in range(8))
+    table = [(0, [*own[0], *y, *own[1]]), (1, [*own[2], *x, *y, *own[3]]), (2, [*own[4], *x, *y, *own[5]])]
+    frame = spark.createDataFrame([(k, " ".join(t)) for k, t in table], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in passages.without_repeats(frame).collect()}
+    middle = lambda t: " ".join(t[20:40])
+    assert [k for k in left if middle(x) in left[k]] == [1] and [k for k in left if middle(y) in left[k]] == [0]
