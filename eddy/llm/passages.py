@@ -1,8 +1,8 @@
-"""Repeated passages: paragraphs that nearly match, and passages inside longer ones.
+"""Repeated passages: paragraphs that match or nearly match, and passages inside longer ones.
 
-Lines of at least 20 words are compared as paragraphs: MinHash bands bring likely
-pairs together, and the exact Jaccard similarity of their five-word shingles
-decides.  A passage put into another paragraph hardly changes that
+Lines of at least five words are compared as paragraphs: equal ones belong together,
+and for others MinHash bands bring likely pairs together, and the exact Jaccard
+similarity of their five-word shingles decides.  A passage put into another paragraph hardly changes that
 paragraph's similarity, so texts are also cut where a shingle's hash is the least of its
 neighbours'.  The same words are cut in the same places wherever they stand,
 which makes the pieces of a passage equal in every text that holds it.
@@ -26,7 +26,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: 12 bands of 4 rows find a pair at similarity 0.8 with probability 0.998.
 BANDS, BAND_ROWS = 12, 4
-LINE_WORDS = 20
+#: A paragraph has one shingle at least.
+LINE_WORDS = SHINGLE
 #: A cut is the least of so many shingles on either side; pieces have about nine words.
 REACH = 4
 #: Repeated pieces in a row make a passage from so many words on. A shared passage of 50 words loses up to about 13 at each end.
@@ -219,15 +220,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     lines = staged(texts.mapInArrow(_lines, f"{owner}, line long, start long, stop long, bands array<long>"), "lines")
     classes = similar_paragraphs(texts.select("file", "row", "text"), lines)
-    alike = lines.drop("bands").join(classes, "line")
-    firsts = alike.groupBy("root").agg(F.min(who).alias("first"), F.max(who).alias("last")).where("first <> last")
-    similar = alike.join(firsts, "root")
-
-    columns = lambda kind: [
-        "file", "row", "doc_id", "start", "stop", F.lit(kind).alias("kind"), F.col("first.doc_id").alias("first_doc_id"),
+    # Each different line once, with the documents that hold it; a line without similar ones is a class of its own.
+    holders = lines.groupBy("line").agg(F.min(who).alias("first"), F.max(who).alias("last"))
+    classed = staged(holders.join(classes, "line", "left").withColumn("root", F.coalesce("root", "line")), "line-classes")
+    firsts = classed.groupBy("root").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.when(F.count("*") > 1, "similar").otherwise("exact").alias("kind"),
+    ).where("first <> last")
+    repeated = staged(classed.select("line", "root").join(firsts, "root").select("line", "first", "kind"), "repeated-lines")
+    alike = lines.drop("bands").join(repeated, "line")
+
+    columns = [
+        "file", "row", "doc_id", "start", "stop", "kind", F.col("first.doc_id").alias("first_doc_id"),
         ((F.col("first.file") != F.col("file")) | (F.col("first.row") != F.col("row"))).alias("removed"),
     ]
-    return exact.select(*columns("exact")).unionByName(similar.select(*columns("similar")))
+    return exact.withColumn("kind", F.lit("exact")).select(*columns).unionByName(alike.select(*columns))
 
 
 def _cut(column: str, cuts_column: str):

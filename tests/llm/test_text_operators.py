@@ -293,3 +293,14 @@ def test_a_passage_beside_an_older_one_stays_once(spark):
     left = {r.doc_id: r.text for r in passages.without_repeats(frame).collect()}
     middle = lambda t: " ".join(t[20:40])
     assert [k for k in left if middle(x) in left[k]] == [1] and [k for k in left if middle(y) in left[k]] == [0]
+
+
+@pytest.mark.parametrize("size", [5, 9, 22])
+def test_equal_paragraphs_between_other_text_stay_once(spark, size):
+    rng = random.Random(size)
+    line = " ".join(words(rng, size))
+    around = [" ".join(words(rng, 40)) for _ in range(6)]
+    table = [(k, f"{around[2 * k]}\n{line}\n{around[2 * k + 1]}") for k in range(3)]
+    frame = spark.createDataFrame(table, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in passages.without_repeats(frame).collect()}
+    assert left == {k: t if k == 0 else t.replace(line, "") for k, t in table}
