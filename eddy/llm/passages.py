@@ -2,14 +2,17 @@
 
 Lines of at least five words are compared as paragraphs: equal ones belong together,
 and for others MinHash bands bring likely pairs together, and the exact Jaccard
-similarity of their five-word shingles decides.  A passage put into another paragraph hardly changes that
-paragraph's similarity, so texts are also cut where a shingle's hash is the least of its
-neighbours'.  The same words are cut in the same places wherever they stand,
-which makes the pieces of a passage equal in every text that holds it.
+similarity of their five-word shingles decides.  A passage put into another paragraph
+hardly changes that paragraph's similarity, so all stretches of 24 words are compared too.
+Each is known by the least hash of its eight-word shingles, its seed: equal stretches
+have equal seeds wherever they stand, neighbours mostly share theirs, and only
+stretches whose seed stands in several documents are hashed: first all neighbours with
+one seed as a whole, then one by one where documents agree on a part of them only.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eddy.llm.components import components
 from eddy.llm.tables import free_name, row_keyed, staged, table, whole_runs
-from eddy.llm.wordspans import mix, shingles, span_hashes, spans, text_blocks
+from eddy.llm.wordspans import mix, run_hashes, shingles, span_hashes, spans, text_blocks
 from eddy.session import ship_package
 
 SHINGLE = 5
@@ -28,13 +31,12 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 12, 4
 #: A paragraph has one shingle at least.
 LINE_WORDS = SHINGLE
-#: A cut is the least of so many shingles on either side; pieces have about nine words.
-REACH = 4
-#: Repeated pieces in a row make a passage from so many words on. A shared passage of 50 words loses up to about 13 at each end.
+#: A passage inside paragraphs has at least so many words. It is found to its last word.
 PASSAGE_WORDS = 24
+SEED_WORDS = 8
 #: Paragraphs of one likely group that one task compares at most, twice.
 GROUP_BLOCK = 2000
-#: A piece that stands in more places than this is combined before it is shuffled.
+#: A seed or stretch that stands in more places than this is combined before it is shuffled.
 FREQUENT = 5000
 STEPS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -46,34 +48,87 @@ def _joined(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(mix(words + mix(place + np.uint64(9))), starts)
 
 
-def cuts(words: np.ndarray, of: np.ndarray) -> np.ndarray:
-    """First words of all pieces of a block of texts; ``of`` has each text's bounds in the words."""
-    h, begins = shingles(words, 3), of[:-1][of[1:] > of[:-1]]
-    n = len(h) - 2 * REACH
-    if n <= 0:
-        return begins
-    least = h[:n]
-    for k in range(1, 2 * REACH + 1):
-        least = np.minimum(least, h[k : k + n])
-    found = np.flatnonzero(h[REACH : REACH + n] == least) + REACH
-    text = np.searchsorted(of, found, "right") - 1
-    # Only words of the same text decide about a cut.
-    return np.union1d(begins, found[(found - REACH >= of[text]) & (found + REACH + 3 <= of[text + 1])])
+def seeds(words: np.ndarray) -> np.ndarray:
+    """The least shingle hash of every stretch of ``PASSAGE_WORDS`` words."""
+    least, width, size = shingles(words, SEED_WORDS), 1, PASSAGE_WORDS - SEED_WORDS + 1
+    while width < size:
+        step = min(width, size - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return least
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every piece: its text's row, its hash, place, words and bytes."""
+def _seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every seed: its text's number, its hash, the first stretch that has it and how many in a row do."""
     for batch in batches:
         for first, data, bounds in text_blocks(batch.column("text")):
             starts, ends, of = spans(data, bounds)
-            if not len(starts):
+            if len(starts) < PASSAGE_WORDS:
                 continue
-            words = span_hashes(data, starts, ends)
-            at = cuts(words, of)
-            text, last = np.searchsorted(of, at, "right") - 1, np.append(at[1:], len(words))
-            place = np.arange(len(at)) - np.searchsorted(at, of[text])
-            values = [_joined(words, at).view(np.int64), place, last - at, starts[at] - bounds[text], ends[last - 1] - bounds[text]]
-            yield _rows(batch, first + text, ["piece", "place", "words", "start", "stop"], values)
+            found = seeds(span_hashes(data, starts, ends))
+            text = np.searchsorted(of, np.arange(len(found)), "right") - 1
+            whole = np.flatnonzero(np.arange(len(found)) + PASSAGE_WORDS <= of[text + 1])
+            if not len(whole):
+                continue
+            found, text = found[whole], text[whole]
+            at = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (text[1:] != text[:-1])]))
+            values = [found[at].view(np.int64), (whole - of[text])[at].astype(np.int32), np.diff(np.append(at, len(found))).astype(np.int32)]
+            yield _rows(batch, first + text[at], ["piece", "place", "stretches"], values)
+
+
+def _flat(column: pa.Array, first: int, n: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For rows of a column of lists of structs: each element's row, counted from ``first``, and its fields."""
+    part = column.slice(first, n)
+    size = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(n), size), [x.to_numpy(zero_copy_only=False).astype(np.int64) for x in part.flatten().flatten()]
+
+
+def _hashed(each: bool):
+    """Hash the neighbouring stretches that are asked for, as a whole or ``each`` of them; ``stays`` is false if words of it go with a line."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, bounds in text_blocks(batch.column("text")):
+                starts, ends, of = spans(data, bounds)
+                text, (place, size, seed) = _flat(batch.column("asked"), first, len(bounds) - 1)
+                if not len(text):
+                    continue
+                if each:
+                    place = np.repeat(place - np.cumsum(size) + size, size) + np.arange(size.sum())
+                    text, seed, size = np.repeat(text, size), np.repeat(seed, size), np.ones(len(place), np.int64)
+                at, length = of[text] + place, size + PASSAGE_WORDS - 1
+                hashes = run_hashes(span_hashes(data, starts, ends), at, length)
+                start, stop = starts[at], ends[at + length - 1]
+                owner, (gone, till) = _flat(batch.column("gone"), first, len(bounds) - 1)
+                gone, till = np.sort(gone + bounds[owner]), np.sort(till + bounds[owner])
+                stays = np.append(gone, len(data))[np.searchsorted(till, start, "right")] >= stop
+                numbers = [x.astype(np.int32) for x in (place, size, start - bounds[text], stop - bounds[text])]
+                yield _rows(batch.select(["nr"]), first + text, ["piece", "seed", "place", "stretches", "start", "stop", "stays"], [hashes.view(np.int64), seed, *numbers, pa.array(stays)])
+
+    return run
+
+
+def _apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of each text, those that it keeps without the parts that an earlier text keeps."""
+    for batch in batches:
+        out = []
+        for nr, runs in zip(batch.column("nr").to_pylist(), batch.column("runs").to_pylist()):
+            gone = []
+            for x in sorted((x for x in runs if x["first"] != nr), key=lambda x: x["start"]):
+                out.append((nr, x["start"], x["stop"], x["first"]))
+                if gone and x["start"] <= gone[-1][1]:
+                    gone[-1][1] = max(gone[-1][1], x["stop"])
+                else:
+                    gone.append([x["start"], x["stop"]])
+            for x in runs:
+                if x["first"] == nr:
+                    at, k = x["start"], bisect_right(gone, x["start"], key=lambda g: g[1])
+                    while at < x["stop"]:
+                        start, stop = gone[k] if k < len(gone) else (x["stop"], x["stop"])
+                        if at < start:
+                            out.append((nr, at, min(start, x["stop"]), nr))
+                        at, k = stop, k + 1
+        columns = list(zip(*out)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["nr", "start", "stop", "first"])
 
 
 def _rows(batch: pa.RecordBatch, at: np.ndarray, names: list[str], values: list) -> pa.RecordBatch:
@@ -82,7 +137,7 @@ def _rows(batch: pa.RecordBatch, at: np.ndarray, names: list[str], values: list)
 
 
 def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line of enough words: its text's row, its hash, bytes and MinHash bands."""
+    """Every line of enough words: its text's number, its hash, bytes and MinHash bands."""
     for batch in batches:
         for first, data, bounds in text_blocks(batch.column("text")):
             starts, ends, of = spans(data, bounds)
@@ -163,9 +218,9 @@ def similar_paragraphs(texts: DataFrame, lines: DataFrame, least: float = SIMILA
     ends = buckets.groupBy("band", "bucket").agg(F.min("line").alias("lowest"), F.max("line").alias("highest"))
     mixed = staged(ends.where("lowest <> highest").drop("highest"), "buckets")
     likely = components(buckets.join(mixed, ["band", "bucket"]).select("line", "lowest"))
-    each = lines.join(likely, F.col("line") == F.col("node")).groupBy("root", "line").agg(F.min(F.struct("file", "row", "start", "stop")).alias("at"))
-    asked = each.groupBy("at.file", "at.row").agg(F.collect_list(F.struct("root", "line", "at.start", "at.stop")).alias("asked"))
-    sets = staged(texts.join(asked, ["file", "row"]).select("text", "asked").mapInArrow(_line_sets, "root long, line long, found binary"), "shingles")
+    each = lines.join(likely, F.col("line") == F.col("node")).groupBy("root", "line").agg(F.min(F.struct("nr", "start", "stop")).alias("at"))
+    asked = each.groupBy("at.nr").agg(F.collect_list(F.struct("root", "line", "at.start", "at.stop")).alias("asked"))
+    sets = staged(texts.join(asked, "nr").select("text", "asked").mapInArrow(_line_sets, "root long, line long, found binary"), "shingles")
     blocks = sets.groupBy("root").agg(F.ceil(F.count("*") / GROUP_BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("line"), "blocks").cast("int")
     dealt = (
@@ -178,17 +233,49 @@ def similar_paragraphs(texts: DataFrame, lines: DataFrame, least: float = SIMILA
 
 
 def shared_pieces(pieces: DataFrame, who: Column) -> DataFrame:
-    """The pieces that stand in more than one document, with ``first``, the least ``who`` that holds each.
+    """The pieces that stand in more than one text, with ``first``, the least ``who`` that holds each.
 
-    Pieces of equal words meet in one task, but for frequent ones: of those only
-    each task's least and greatest documents are shuffled, and joined back.
+    ``who`` is the text's number, or null where a text can't be the first.  Pieces of
+    equal words meet in one task, but for frequent ones: of those only each
+    task's least and greatest texts are shuffled, and joined back.
     """
     frequent = staged(pieces.groupBy("piece").count().where(F.col("count") > FREQUENT).select("piece"), "frequent")
-    ends = [F.min(who).alias("first"), F.max(who).alias("last")]
+    ends = [F.min(who).alias("first"), F.max("nr").alias("last"), F.min("nr").alias("least")]
     often = staged(pieces.join(frequent, "piece").groupBy("piece").agg(*ends), "frequent-ends")
     same = Window.partitionBy("piece")
-    rest = pieces.join(frequent, "piece", "left_anti").select("*", F.min(who).over(same).alias("first"), F.max(who).over(same).alias("last"))
-    return rest.unionByName(pieces.join(often, "piece")).where("first <> last").drop("last")
+    rest = pieces.join(frequent, "piece", "left_anti").select("*", F.min(who).over(same).alias("first"), F.max("nr").over(same).alias("last"), F.min("nr").over(same).alias("least"))
+    return rest.unionByName(pieces.join(often, "piece")).where("least <> last and first is not null").drop("least", "last")
+
+
+def shared_stretches(texts: DataFrame, gone: DataFrame) -> DataFrame:
+    """Passages that another text also holds: ``nr``, ``start``, ``stop`` and ``first``, the text that keeps it.
+
+    ``gone`` has the lines that are removed as paragraphs; a text keeps no stretch
+    for others that touches one of its own.
+    """
+    lines = gone.groupBy("nr").agg(F.collect_list(F.struct("start", "stop")).alias("gone"))
+    none = F.array().cast("array<struct<start:long,stop:long>>")
+    columns = "nr long, piece long, seed long, place int, stretches int, start int, stop int, stays boolean"
+    stays = F.when(F.col("stays"), F.col("nr"))
+
+    def hashed(seeds: DataFrame, each: bool) -> DataFrame:
+        asked = shared_pieces(seeds, F.col("nr")).groupBy("nr").agg(F.collect_list(F.struct("place", "stretches", "piece")).alias("asked"))
+        near = texts.join(asked, "nr").join(lines, "nr", "left").withColumn("gone", F.coalesce("gone", none))
+        return staged(near.mapInArrow(_hashed(each), columns), "stretches")
+
+    wide = hashed(staged(texts.mapInArrow(_seeds, "nr long, piece long, place int, stretches int"), "seeds"), False)
+    whole = staged(shared_pieces(wide, stays).where("first <= nr"), "whole")
+    # A text that an earlier one covers as a whole has nothing to add; the others may still agree in part.
+    rest = wide.join(whole.where("first < nr").select("nr", "place"), ["nr", "place"], "left_anti")
+    single = hashed(staged(rest.select("nr", F.col("seed").alias("piece"), "place", "stretches"), "partial-seeds"), True)
+    shared = whole.unionByName(shared_pieces(single, stays).where("first <= nr"))
+
+    in_first = Window.partitionBy("nr", "first").orderBy("place")
+    reached = F.max(F.col("place") + F.col("stretches")).over(in_first.rowsBetween(Window.unboundedPreceding, -1))
+    runs = shared.withColumn("begins", F.when(F.col("place") <= reached, 0).otherwise(1)).withColumn("run", F.sum("begins").over(in_first))
+    runs = runs.groupBy("nr", "first", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    by_text = runs.groupBy("nr").agg(F.collect_list(F.struct("start", "stop", "first")).alias("runs"))
+    return by_text.mapInArrow(_apart, "nr long, start long, stop long, first long")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -202,38 +289,29 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs, key = row_keyed(docs)
-    texts = docs.select(key.alias("key"), "doc_id", F.col("text").cast("binary").alias("text")).select("key.*", "doc_id", "text")
-    id_type = dict(texts.dtypes)["doc_id"]
-    owner = f"file long, row long, doc_id {id_type}"
-    who = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "file", "row")
-
-    pieces = staged(texts.mapInArrow(_pieces, f"{owner}, piece long, place long, words long, start long, stop long"), "pieces")
-    shared = shared_pieces(pieces, who)
-    in_text = Window.partitionBy("file", "row").orderBy("place")
-    runs = shared.withColumn("run", F.col("place") - F.row_number().over(in_text))
-    long = runs.withColumn("length", F.sum("words").over(Window.partitionBy("file", "row", "run"))).where(F.col("length") >= PASSAGE_WORDS)
-    # A run is cut where another document begins to keep it, so only what that one holds goes.
-    in_first = Window.partitionBy("file", "row", "first").orderBy("place")
-    exact = long.withColumn("part", F.col("place") - F.row_number().over(in_first)).groupBy("file", "row", "doc_id", "first", "part").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"),
-    )
-
-    lines = staged(texts.mapInArrow(_lines, f"{owner}, line long, start long, stop long, bands array<long>"), "lines")
-    classes = similar_paragraphs(texts.select("file", "row", "text"), lines)
-    # Each different line once, with the documents that hold it; a line without similar ones is a class of its own.
-    holders = lines.groupBy("line").agg(F.min(who).alias("first"), F.max(who).alias("last"))
+    rows = docs.select(key.alias("key"), "doc_id", F.col("text").cast("binary").alias("text")).select("key.*", "doc_id", "text")
+    # Texts are numbered in the order in which they keep a passage.
+    order = rows.select("file", "row", "doc_id").orderBy(F.col("doc_id").asc_nulls_last(), "file", "row")
+    order = staged(order.withColumn("nr", F.monotonically_increasing_id()), "order")
+    texts = staged(rows.where("text <> ''").join(order.select("file", "row", "nr"), ["file", "row"]).select("nr", "text"), "texts")
+
+    lines = staged(texts.mapInArrow(_lines, "nr long, line long, start long, stop long, bands array<long>"), "lines")
+    classes = similar_paragraphs(texts, lines)
+    # Each different line once, with the texts that hold it; a line without similar ones is a class of its own.
+    holders = lines.groupBy("line").agg(F.min("nr").alias("first"), F.max("nr").alias("last"))
     classed = staged(holders.join(classes, "line", "left").withColumn("root", F.coalesce("root", "line")), "line-classes")
     firsts = classed.groupBy("root").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.when(F.count("*") > 1, "similar").otherwise("exact").alias("kind"),
     ).where("first <> last")
     repeated = staged(classed.select("line", "root").join(firsts, "root").select("line", "first", "kind"), "repeated-lines")
-    alike = lines.drop("bands").join(repeated, "line")
+    alike = staged(lines.join(repeated, "line").select("nr", "start", "stop", "first", "kind"), "paragraphs")
 
-    columns = [
-        "file", "row", "doc_id", "start", "stop", "kind", F.col("first.doc_id").alias("first_doc_id"),
-        ((F.col("first.file") != F.col("file")) | (F.col("first.row") != F.col("row"))).alias("removed"),
-    ]
-    return exact.withColumn("kind", F.lit("exact")).select(*columns).unionByName(alike.select(*columns))
+    inside = shared_stretches(texts, alike.where("first <> nr").select("nr", "start", "stop"))
+    places = alike.unionByName(inside.withColumn("kind", F.lit("exact")))
+    keeper = order.select(F.col("nr").alias("first"), F.col("doc_id").alias("first_doc_id"))
+    return places.join(order, "nr").join(keeper, "first").select(
+        "file", "row", "doc_id", "start", "stop", "kind", "first_doc_id", (F.col("first") != F.col("nr")).alias("removed"),
+    )
 
 
 def _cut(column: str, cuts_column: str):

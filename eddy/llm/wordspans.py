@@ -83,6 +83,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power(INVERSE, n + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
+def run_hashes(words: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the ``size`` words from each place in ``at`` on."""
+    n = len(words)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(words * _power(STEP, n), out=sums[1:])
+    return mix((sums[at + size] - sums[at]) * _power(INVERSE, n + 1)[at])
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all windows of ``size`` words; none if there are fewer."""
     n = len(words) - size + 1

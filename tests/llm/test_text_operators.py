@@ -304,3 +304,25 @@ def test_equal_paragraphs_between_other_text_stay_once(spark, size):
     frame = spark.createDataFrame(table, "doc_id long, text string")
     left = {r.doc_id: r.text for r in passages.without_repeats(frame).collect()}
     assert left == {k: t if k == 0 else t.replace(line, "") for k, t in table}
+
+
+def test_passages_inside_paragraphs_are_cut_to_the_word(spark):
+    rng, table, want = random.Random(6), [], {}
+    for k in range(40):
+        shared = words(rng, rng.choice([23, 24, 30, 51]))
+        for copy in range(2):
+            before, after = [f"{k}a{copy}", *words(rng, 90)], words(rng, 90)
+            before[-1], after[0] = f"{k}b{copy}", f"{k}c{copy}"
+            table.append((100 * copy + k, " ".join([*before, *shared, *after])))
+            want[100 * copy + k] = [*before, *(shared if copy == 0 or len(shared) < 24 else []), *after]
+    left = passages.without_repeats(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text.split() for r in left} == want
+
+
+def test_a_text_keeps_nothing_for_others_in_a_line_it_loses(spark):
+    rng = random.Random(7)
+    base, end, own = words(rng, 200), words(rng, 30), [words(rng, 60) for _ in range(2)]
+    # The second text's line is similar to the first's and goes, with an end that only the third also has.
+    table = [(0, " ".join(base)), (1, " ".join([*base, *end])), (2, " ".join([*own[0], *end, *own[1]]))]
+    left = {r.doc_id: r.text for r in passages.without_repeats(spark.createDataFrame(table, "doc_id long, text string")).collect()}
+    assert left == {0: table[0][1], 2: table[2][1]}
