@@ -35,8 +35,10 @@ UNKNOWN = "und"
 #: Learned from at most about this many rows of each language; only this sample reaches the driver, as feature counts
 #: that take about 26 MB for each language.
 SAMPLE_PER_LANGUAGE = 800
-#: The pipeline drops documents that no language claims with at least this score.
-LEAST_SCORE = 0.2
+#: A text is typical of a language down to this much below the hundredth part of held-out examples that is least typical.
+SLACK = 0.3
+#: Short texts vary more: their mean is this much over the root of their features less sure.
+NOISE = 10
 WIDTH = 4096
 LETTER = regex.compile(r"\p{L}")
 #: ASCII letters in lower case, other ASCII as a space, everything else as it is.
@@ -97,8 +99,9 @@ class LanguageModel:
         family = {x: FAMILY_OF.get(x.lower(), x.lower()) for x in self.langs}
         self.families = sorted(set(family.values()))
         self.members = {f: [x for x in self.langs if family[x] == f] for f in self.families}
-        x = counts
-        x /= np.maximum(1, x.sum(axis=1, keepdims=True))
+        x, size = counts, np.maximum(1, counts.sum(axis=1, keepdims=True))
+        x /= size
+        self._learn_typical(np.array(langs), x, size[:, 0])
         mean = x.mean(axis=0)
         x -= mean
         spread = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x))
@@ -114,6 +117,23 @@ class LanguageModel:
         self.weights = np.array([w * scale for w, _ in found], np.float32).reshape(-1, WIDTH)
         self.bias = np.array([b - float((w * scale) @ mean) for w, b in found])
 
+    def _learn_typical(self, langs: np.ndarray, x: np.ndarray, size: np.ndarray) -> None:
+        """For each language the logarithms of its feature frequencies, and how low their mean may be in a text.
+
+        The frequencies are those of three quarters of its examples, the limit comes from the others.
+        """
+        self.typical, self.lowest = np.empty((len(self.langs), WIDTH), np.float32), np.empty(len(self.langs))
+        for k, lang in enumerate(self.langs):
+            rows = np.flatnonzero(langs == lang)
+            self.typical[k] = np.log((x[rows[np.arange(len(rows)) % 4 > 0]] if len(rows) > 1 else x[rows]).mean(axis=0) + 0.02 / WIDTH)
+            held = rows[::4]
+            self.lowest[k] = np.percentile(x[held] @ self.typical[k] + NOISE / np.sqrt(size[held]), 1) - SLACK
+
+    def is_typical(self, data: np.ndarray, lang: str) -> bool:
+        """Whether a text looks like the examples of the language, and not only more so than like those of others."""
+        at, k = features(data), self.langs.index(lang)
+        return float(self.typical[k][at].mean(dtype=np.float64)) + NOISE / np.sqrt(at.size) >= self.lowest[k]
+
     def margins(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One row for each text of a block, one column for each classifier."""
         at = features(data)
@@ -171,7 +191,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel
     return LanguageModel([lang for lang, _ in rows], counts)
 
 
-def _predictor(model: LanguageModel | None, kept: list[str], names: list[str]) -> Callable:
+def _predictor(model: LanguageModel | None, kept: list[str], names: list[str], typical: bool) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, scores = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
@@ -179,7 +199,8 @@ def _predictor(model: LanguageModel | None, kept: list[str], names: list[str]) -
                 lang, score = model.predict(model.margins(data, bounds))
                 raw = data.tobytes()
                 for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-                    if LETTER.search(raw[a : min(b, a + 200)].decode("utf-8", "ignore")) or LETTER.search(raw[a:b].decode("utf-8", "ignore")):
+                    letter = LETTER.search(raw[a : min(b, a + 200)].decode("utf-8", "ignore")) or LETTER.search(raw[a:b].decode("utf-8", "ignore"))
+                    if letter and (not typical or model.is_typical(data[a:b], lang[k])):
                         langs[first + k], scores[first + k] = lang[k], score[k]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(langs, pa.string()), pa.array(scores)], [*kept, *names]
@@ -188,24 +209,25 @@ def _predictor(model: LanguageModel | None, kept: list[str], names: list[str]) -
     return run
 
 
-def identify(rows: DataFrame, model: LanguageModel | None, kept: list[str], names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+def identify(rows: DataFrame, model: LanguageModel | None, kept: list[str], names: tuple[str, str] = ("lang_pred", "score"), typical: bool = False) -> DataFrame:
     """The columns ``kept`` of the rows, with the language of ``text`` and its score.
 
     A text that is null or has no letter, and any text if there was nothing to
-    learn from, is ``und`` with score 0.
+    learn from, is ``und`` with score 0; with ``typical`` also one that is unlike
+    all that was learned of its language, such as code or a language that was not learned.
     """
     ship_package(rows.sparkSession)
     schema = rows.select(*kept, F.lit(None).cast("string").alias(names[0]), F.lit(0.0).alias(names[1])).schema
-    return rows.select(*dict.fromkeys([*kept, "text"])).mapInArrow(_predictor(model, kept, list(names)), schema)
+    return rows.select(*dict.fromkeys([*kept, "text"])).mapInArrow(_predictor(model, kept, list(names), typical), schema)
 
 
-def documents_in_a_language(docs: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
+def documents_in_a_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those that no language claims; a missing ``lang`` is filled in.
 
     The languages are learned from the documents that name theirs.
     """
     lang, score = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
-    found = identify(docs, fit(docs), docs.columns, (lang, score)).where((F.col(lang) != UNKNOWN) & (F.col(score) >= least))
+    found = identify(docs, fit(docs), docs.columns, (lang, score), typical=True).where(F.col(lang) != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", lang)).select(*docs.columns)
 
 

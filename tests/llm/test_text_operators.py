@@ -128,6 +128,20 @@ def test_language_of_held_out_texts(docs, rows, empty):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()}.isdisjoint({300, 301, 302, 303})
 
 
+def test_texts_in_no_learned_language_go(spark, docs, rows):
+    # Made up for the test: random digits and letters, code, and a language that was not learned.
+    rng = random.Random(4)
+    junk = [
+        " ".join(f"{rng.getrandbits(128):032x}" for _ in range(30)),
+        "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=1500)),
+        "for (int i = 0; i < n; i++) { sum += x[i] * y[i]; if (sum > max) max = sum; }\n" * 9,
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. " * 4,
+    ]
+    more = spark.createDataFrame([(1000 + k, t, None, "src0") for k, t in enumerate(junk)], "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in language.documents_in_a_language(docs.select(*more.columns).unionByName(more)).collect()}
+    assert kept.isdisjoint(range(1000, 1004)) and set(range(160)) <= kept
+
+
 def test_quality_measures_and_recurring_lines(docs, rows, empty):
     def measured(text):
         split = lambda s: re.findall(r"[^\x20\x09-\x0D]+", s)
