@@ -35,6 +35,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,6 +76,12 @@ class Slices:
     widths: tuple[int, ...]
     firsts: tuple[int, ...]
 
+    @classmethod
+    def over(cls, stretches: Sequence[tuple[int, int, int]]) -> Slices:
+        """Slices of stretches that follow each other, each given by its start, its end and the width of its slices."""
+        counts = [math.ceil((high - low) / width) for low, high, width in stretches]
+        return cls(tuple(s[0] for s in stretches), tuple(s[2] for s in stretches), (0, *accumulate(counts[:-1])))
+
     def of(self, position: Column) -> Column:
         def among(low: int, high: int) -> Column:
             if high - low == 1:
@@ -91,9 +98,11 @@ def plan_slices(df: DataFrame, time_col: str, rows_per_slice: int = DEFAULT_ROWS
     """Cut the span of ``time_col`` into slices of at most about ``rows_per_slice`` rows.
 
     The cuts follow the rows, not the clock: quantiles of the column divide the
-    span into stretches, and each is divided evenly by the rows it holds.  A
-    burst gets narrow slices, and one reading from the far future does not
-    push all others into one slice.  Slices are smaller when there would be
+    span into stretches, and each is divided evenly by the rows it holds.  Then
+    the rows of every slice are counted, and slices with more than twice the
+    target are cut again until none is left, except where one instant alone has
+    more.  A burst gets narrow slices, and one reading from the far future does
+    not push all others into one slice.  Slices are smaller when there would be
     fewer than a few per core (unless ``spread`` is off: operators that call
     Python once per ``(key, slice)`` and stream replays, whose slices are
     micro-batches, want few large slices).  Pass the raw table here so that the
@@ -110,7 +119,7 @@ def plan_slices(df: DataFrame, time_col: str, rows_per_slice: int = DEFAULT_ROWS
     if spread:
         cores = df.sparkSession.sparkContext.defaultParallelism
         target = min(rows_per_slice, max(MIN_ROWS_PER_SLICE, math.ceil(n / (SLICES_PER_CORE * cores))))
-    starts, widths, firsts, first = [], [], [], 0
+    stretches: list[tuple[int, int, int]] = []
     bounds = [(0.0, int(row["lo"])), *zip(_SHARES, map(int, row["cuts"])), (1.0, int(row["hi"]) + 1)]
     low_share, low = bounds[0]
     for share, high in bounds[1:]:
@@ -118,14 +127,33 @@ def plan_slices(df: DataFrame, time_col: str, rows_per_slice: int = DEFAULT_ROWS
         rows, span = (share - low_share) * n, high - low
         if span <= 0 or (share < 1 and rows < target):
             continue
-        parts = max(1, math.ceil(rows / target))
-        width = max(1, math.ceil(span / parts))
-        starts.append(low)
-        widths.append(width)
-        firsts.append(first)
-        first += math.ceil(span / width)
+        stretches.append((low, high, max(1, math.ceil(span / max(1, math.ceil(rows / target))))))
         low_share, low = share, high
-    return Slices(tuple(starts), tuple(widths), tuple(firsts))
+    while True:
+        slices = Slices.over(stretches)
+        # Only slices that hold too many rows, and more than one instant, come to the driver.
+        counted = df.groupBy(slices.of(pos).alias("slice")).agg(F.count(pos).alias("rows"), F.min(pos).alias("lo"), F.max(pos).alias("hi"))
+        full = counted.where((F.col("rows") > 2 * target) & (F.col("lo") < F.col("hi"))).orderBy("slice").collect()
+        if not full:
+            return slices
+        stretches = _cut_again(stretches, slices.firsts, full, target)
+
+
+def _cut_again(stretches: list[tuple[int, int, int]], firsts: tuple[int, ...], full: list, target: int) -> list[tuple[int, int, int]]:
+    """Replace every full slice by a stretch of narrower ones, two for each target's worth of its rows."""
+    out, ahead = [], list(reversed(full))
+    for (low, high, width), first, end in zip(stretches, firsts, [*firsts[1:], math.inf]):
+        at = low
+        while ahead and ahead[-1]["slice"] < end:
+            found = ahead.pop()
+            start = low + (found["slice"] - first) * width
+            if start > at:
+                out.append((at, start, width))
+            at = min(start + width, high)
+            out.append((start, at, max(1, (found["hi"] - found["lo"] + 1) * target // (2 * found["rows"]))))
+        if at < high:
+            out.append((at, high, width))
+    return out
 
 
 def with_slice(df: DataFrame, time_col: str, slices: Slices | int, out: str = SLICE) -> DataFrame:

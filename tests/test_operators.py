@@ -131,6 +131,21 @@ def test_slices_follow_the_rows_not_the_clock(spark):
     assert [x[1] for x in pairs] == sorted(x[1] for x in pairs)
 
 
+def test_a_burst_within_a_quantile_is_cut_again(spark):
+    # One row in a hundred falls into one second of a day, and half of these into a thousandth of it.
+    day = spark.range(99_000).select((F.col("id") * 870_000).alias("t"))
+    burst = spark.range(500).select((F.lit(40_000_000_000) + F.col("id") * 2_000).alias("t"))
+    core = spark.range(500).select((F.lit(40_000_500_000) + F.col("id") * 2).alias("t"))
+    moment = spark.range(300).select(F.lit(50_000_000_000).alias("t"))
+    rows = day.union(burst).union(core).union(moment)
+    slices = ordering.plan_slices(rows, "t", 50, spread=False)
+    cut = ordering.with_slice(rows, "t", slices)
+    sizes = cut.groupBy(ordering.SLICE).agg(F.count("*").alias("n"), F.countDistinct("t").alias("times")).collect()
+    assert all(r.n <= 100 or r.times == 1 for r in sizes) and sum(r.n for r in sizes) == 100_300
+    pairs = sorted((r.t, r[ordering.SLICE]) for r in cut.collect())
+    assert [x[1] for x in pairs] == sorted(x[1] for x in pairs)
+
+
 def test_line_ends_are_part_of_the_last_field(spark):
     from eddy.operators.lines import parse_key_values, tokens
     from eddy.operators.readings import parse_lines

@@ -268,7 +268,7 @@ def test_new_files_are_merged_into_an_existing_board(spark):
 
 
 def test_a_file_that_lands_a_day_late_is_taken_once(spark):
-    from eddy.streaming.jobs import landing_lines_stream, read_batches
+    from eddy.streaming.jobs import LANDED_LINES, landing_lines_stream, read_batches
 
     # Made-up uploads: the fifth micro-batch holds a day-old file and one listed before.
     work = new_work_path(spark, "late-files")
@@ -280,7 +280,7 @@ def test_a_file_that_lands_a_day_late_is_taken_once(spark):
         spark.createDataFrame(rows, "file_name string, line_no int, line string").withColumn("landed_at", at).coalesce(1).write.mode("append").parquet(f"{work}/input")
         stream = spark.readStream.schema(schema).parquet(f"{work}/input")
         landing_lines_stream(stream, f"{work}/out", f"{work}/checkpoint").awaitTermination()
-    got = sorted((r.file_name, r.line_no, r.line) for r in read_batches(spark, f"{work}/out/lines").collect())
+    got = sorted((r.file_name, r.line_no, r.line) for r in read_batches(spark, f"{work}/out/lines", LANDED_LINES).collect())
     assert got == sorted((n, i, f"{n} {i}\r") for n in ["d0.csv", "d1.csv", "d2.csv", "d3.csv", "late.csv"] for i in (1, 2))
 
 
