@@ -40,6 +40,11 @@ def landed_lines(table: DataFrame) -> DataFrame:
 _PLACE = ["file_path", "split_start"]
 
 
+def _reader(reader, pattern: str):
+    """Files of the folder and its sub-folders; lines end at line feeds alone."""
+    return reader.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").option("lineSep", "\n")
+
+
 def _located(lines: DataFrame) -> DataFrame:
     return lines.select(
         strip_line_end(F.col("value")).alias("line"),
@@ -73,7 +78,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Batch read of a landing folder: every line with its number, file name, path and landing time."""
-    lines = _located(spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder))
+    lines = _located(_reader(spark.read, pattern).text(folder))
     return _numbered(materialize(lines.withColumn("_at", F.monotonically_increasing_id()), "landed-lines"))
 
 
@@ -122,7 +127,6 @@ def stream_landing_folder(spark: SparkSession, folder: str, pattern: str = "*.cs
     :func:`number_lines` numbers the lines of a micro-batch.
     """
     df = _located(
-        spark.readStream.option("pathGlobFilter", pattern).option("lineSep", "\n")
-        .option("maxFilesPerTrigger", max_files_per_trigger).text(folder)
+        _reader(spark.readStream, pattern).option("maxFilesPerTrigger", max_files_per_trigger).text(folder)
     )
     return df.withColumn("ingest_time", F.current_timestamp())
