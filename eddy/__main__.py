@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from eddy.plans import extensions, gateway, orders, sensors, streams, tallies, words
+from eddy.plans import extensions, gateway, history, orders, sensors, streams, tallies, words
 
-_MODULES = [sensors, words, tallies, orders, gateway, streams, extensions]
+_MODULES = [sensors, words, tallies, orders, gateway, streams, extensions, history]
 
 
 def jobs() -> dict:

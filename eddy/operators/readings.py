@@ -110,6 +110,11 @@ def _only_valid(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return parsed.select(F.inline(F.filter(F.array(row), lambda _: F.col("valid"))))
 
 
+def checked_records(df: DataFrame, value_col: str = "msg_value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """As :func:`checked_lines` for records with binary values."""
+    return _parse_stages(df, decode_utf8(F.col(value_col)), True, keep, F.col(value_col))
+
+
 def checked_lines(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every text line with its typed reading, ``valid`` and the first failing check (null when valid)."""
     return _parse_stages(df, F.col(line_col), True, keep)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from eddy.functions.render import named, positional
 from eddy.operators import ordering
+from eddy.session import new_work_path
 from eddy.sources.tables import read_table
 
 ORDER_TIME = ["time_ms", "order_id"]
@@ -148,3 +149,19 @@ def order_user_sessions(spark: SparkSession, base_dir: str,
         F.count(F.lit(1)).alias("n_orders"),
         F.sum(F.col("money").cast("bigint")).alias("money"),
     )
+
+
+def orders_with_accounts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The order fact table: every order once, with its buyer's account.
+
+    A user id belongs to the account whose id is exactly that decimal text.
+    Written under ``out_dir`` as ``orders``; orders of unknown accounts go to
+    ``unknown_accounts`` beside it.
+    """
+    out_dir = out_dir or new_work_path(spark, "order-facts")
+    accounts = read_table(spark, base_dir, "user_accounts").select(F.col("id").alias("account_id"), F.col("id").cast("string").alias("user_id"), "username", "name")
+    matched = ordering.materialize(dedup_orders(order_events(spark, base_dir)).join(accounts, "user_id", "left"), "matched-orders")
+    facts = matched.where("account_id IS NOT NULL").select("order_id", F.timestamp_millis("time_ms").alias("ordered_at"), "money", "account_id", "username", "name")
+    facts.write.mode("overwrite").parquet(f"{out_dir}/orders")
+    matched.where("account_id IS NULL").select("order_id", "user_id", "money", "time_ms").write.mode("overwrite").parquet(f"{out_dir}/unknown_accounts")
+    return spark.read.schema(facts.schema).parquet(f"{out_dir}/orders")

@@ -60,3 +60,9 @@ SELECT user_id, make_timestamp(min(time_ms) * 1000) AS session_start,
        make_timestamp(max(time_ms) * 1000) AS session_last_order, count(*) AS n_orders, sum(money)::BIGINT AS money
 FROM n GROUP BY user_id, session_no
 """
+
+ORDERS_WITH_ACCOUNTS_SQL = f"""
+WITH o AS ({ORDER_DEDUP_SQL})
+SELECT order_id, make_timestamp(time_ms * 1000) AS ordered_at, money, a.id AS account_id, a.username, a.name
+FROM o JOIN user_accounts a ON o.user_id = CAST(a.id AS VARCHAR)
+"""
