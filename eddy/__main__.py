@@ -2,6 +2,7 @@
 
     python -m eddy list
     python -m eddy run sensor_tumbling_min /data/tables /data/out/tumbling [--master local[8]]
+    python -m eddy ingest broker:9092 sensors /data/out/sensors /data/checkpoints/sensors
 
 On a cluster, submit this module with ``spark-submit`` (the session then
 comes from the submit configuration; ``--master`` is ignored when a session
@@ -42,7 +43,26 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("base_dir", help="folder holding <table>.parquet inputs")
     run.add_argument("out", help="output folder (replaced)")
     run.add_argument("--master", default="local[*]")
+    ingest = sub.add_parser("ingest", help="land a sensor topic as readings and a quarantine until stopped")
+    reformat = sub.add_parser("reformat", help="publish the readings of a sensor topic as text to another until stopped")
+    for command, places in ((ingest, ["servers", "topic", "out", "checkpoint"]), (reformat, ["servers", "topic", "target", "checkpoint"])):
+        for place in places:
+            command.add_argument(place)
+        command.add_argument("--from-ms", type=int, help="start at the first records from this time on, in epoch milliseconds")
+        command.add_argument("--max-offsets", type=int, help="records of a micro-batch at most")
+        command.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
+    if args.command in ("ingest", "reformat"):
+        from eddy.session import build_session
+        from eddy.streaming import topics
+
+        spark = build_session(args.master, app_name=f"eddy-{args.command}")
+        if args.command == "ingest":
+            query = topics.ingest_topic(spark, args.servers, args.topic, args.out, args.checkpoint, args.from_ms, args.max_offsets, processingTime="10 seconds")
+        else:
+            query = topics.reformat_topic(spark, args.servers, args.topic, args.target, args.checkpoint, args.from_ms, args.max_offsets)
+        query.awaitTermination()
+        return 0
 
     available = jobs()
     if args.command == "list":

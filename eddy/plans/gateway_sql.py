@@ -54,10 +54,6 @@ WITH {_GATEWAY_READINGS}
 SELECT file_name, line_no, sensor_id, epoch AS event_seconds, temperature FROM readings
 """
 
-USER_DEFINED_SOURCE_SQL = """
-SELECT file_name, line_no, line, landed_at FROM sensor_files
-"""
-
 GATEWAY_FILE_HEALTH_SQL = rf"""
 WITH lines AS ({LANDING_FILE_LINES_SQL}),
 texts AS (SELECT *, regexp_replace(line, '^\x{{FEFF}}', '') AS text FROM lines),

@@ -18,11 +18,6 @@ def keyed_messages(df: DataFrame, key_col: str, value_col: str) -> DataFrame:
     return df.select(F.col(key_col).cast("string").alias("msg_key"), F.col(value_col).cast("string").alias("msg_value"))
 
 
-def keyless_messages(df: DataFrame, value_col: str) -> DataFrame:
-    """``value`` only, for topics whose readers do not need a key."""
-    return df.select(F.col(value_col).cast("string").alias("value"))
-
-
 def read_once(messages: DataFrame, key_col: str = "msg_key") -> DataFrame:
     """What a reader that keeps the first message of each key sees (batch form).
 
@@ -42,8 +37,8 @@ def read_once_stream(messages: DataFrame, key_col: str = "msg_key") -> DataFrame
     return messages.dropDuplicates([key_col])
 
 
-def publish(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str | None = None, **options):
-    """Write ``msg_key`` / ``msg_value`` (or ``value``) rows to a Kafka topic.
+def publish(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str | None = None, connector: str = "kafka", **options):
+    """Write ``msg_key`` / ``msg_value`` rows to a Kafka topic; messages have no key where there is no such column.
 
     Batch frames are written once; streaming frames start a query that needs
     ``checkpoint``.  Needs the Kafka connector on the classpath.
@@ -51,15 +46,15 @@ def publish(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint:
     cols = messages.columns
     out = messages.select(
         *([F.col("msg_key").alias("key")] if "msg_key" in cols else []),
-        F.col("msg_value" if "msg_value" in cols else "value").alias("value"),
+        F.col("msg_value").alias("value"),
     )
     if out.isStreaming:
-        writer = out.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+        writer = out.writeStream.format(connector).option("kafka.bootstrap.servers", bootstrap_servers)
         writer = writer.option("topic", topic).option("checkpointLocation", checkpoint)
         for k, v in options.items():
             writer = writer.option(k, v)
         return writer.start()
-    writer = out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+    writer = out.write.mode("append").format(connector).option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.save()

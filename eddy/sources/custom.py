@@ -17,11 +17,12 @@ micro-batch reads the newly appended splits in parallel.
 
 from __future__ import annotations
 
-import json
+import io
+import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (
@@ -30,8 +31,7 @@ from pyspark.sql.datasource import (
     DataSourceStreamReader,
     InputPartition,
 )
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from eddy.sources.files import file_system
 
@@ -79,8 +79,9 @@ class _BatchReader(DataSourceReader):
     def partitions(self) -> Sequence[InputPartition]:
         return [_Split(s) for s in self.source.splits()]
 
-    def read(self, partition: _Split) -> Iterator[tuple]:
-        return _read_split(self.source, partition.split)
+    def read(self, partition: _Split | None) -> Iterator[tuple]:
+        # Without splits Spark runs one task, for none.
+        return _read_split(self.source, partition.split) if partition else iter(())
 
 
 class _StreamReader(DataSourceStreamReader):
@@ -127,62 +128,41 @@ def register(spark: SparkSession, name: str, source_cls: type[SplitSource]) -> N
     spark.dataSource.register(_Source)
 
 
-class ParquetRangeSource(SplitSource):
-    """Example source: byte ranges of the Parquet files of a table, one split each.
+class ZippedLines(SplitSource):
+    """Lines of the text files in zip archives, which Spark does not read itself.
 
-    Options: ``path`` (a file or a folder of files, as a path or URI),
-    ``columns`` (comma-separated) and ``split_bytes``.  Splits follow from the
-    file listing alone; the task of a range reads the row groups that begin in
-    it.  Files are ordered by the time they were written, so files added to
-    the folder extend the list of splits.
+    ``path`` is a folder of archives, as a path or URI.  Each archive is a split, so
+    archives that are added later are read by a running stream.  A row has the name
+    of the ``archive``, the ``file_name`` in it, ``line_no`` from 1 on and ``line`` without
+    its line end; bytes that are no UTF-8 become replacement characters.
     """
 
-    SPLIT_BYTES = 128 << 20
-
-    def _files(self) -> list[fs.FileInfo]:
-        system, path = file_system(self.options["path"])
-        found = system.get_file_info(path)
-        if found.type == fs.FileType.NotFound:
-            raise FileNotFoundError(self.options["path"])
-        if found.type == fs.FileType.File:
-            return [found]
-        files = [f for f in system.get_file_info(fs.FileSelector(path, recursive=True)) if f.type == fs.FileType.File]
-        hidden = lambda f: any(part[:1] in ("_", ".") for part in f.path[len(found.path):].split("/"))
-        return sorted((f for f in files if f.size and not hidden(f)), key=lambda f: (f.mtime_ns or 0, f.path))
-
-    def _columns(self) -> list[str] | None:
-        cols = self.options.get("columns")
-        return [c.strip() for c in cols.split(",")] if cols else None
+    ROWS = 10_000
 
     def schema(self) -> StructType:
-        files = self._files()
-        if not files:
-            raise FileNotFoundError(f"no files in {self.options['path']}")
-        system, _ = file_system(self.options["path"])
-        with system.open_input_file(files[0].path) as file:
-            arrow = pq.read_schema(file)
-        cols = self._columns()
-        return from_arrow_schema(pa.schema([arrow.field(c) for c in cols]) if cols else arrow)
+        return StructType().add("archive", StringType()).add("file_name", StringType()).add("line_no", LongType()).add("line", StringType())
 
     def splits(self) -> Sequence[str]:
-        step = int(self.options.get("split_bytes", self.SPLIT_BYTES))
-        return [json.dumps([f.path, at, at + step]) for f in self._files() for at in range(0, f.size, step)]
+        system, path = file_system(self.options["path"])
+        found = [f for f in system.get_file_info(fs.FileSelector(path, recursive=True)) if f.path.endswith(".zip")]
+        return [f.path for f in sorted(found, key=lambda f: (f.mtime_ns or 0, f.path))]
 
     def open(self, split: str) -> None:
         system, _ = file_system(self.options["path"])
-        self._file = pq.ParquetFile(system.open_input_file(json.loads(split)[0]))
+        self._archive = zipfile.ZipFile(system.open_input_file(split))
 
     def rows(self, split: str) -> Iterator[pa.RecordBatch]:
-        _, start, stop = json.loads(split)
-        meta = self._file.metadata
-        begins = [meta.row_group(k).column(0).data_page_offset for k in range(meta.num_row_groups)]
-        mine = [k for k, at in enumerate(begins) if start <= at < stop]
-        if not mine:
-            return
-        names = self._columns() or self._file.schema_arrow.names
-        types = to_arrow_schema(from_arrow_schema(pa.schema([self._file.schema_arrow.field(c) for c in names])))
-        for batch in self._file.iter_batches(row_groups=mine, columns=names):
-            yield from pa.Table.from_batches([batch]).select(names).cast(types).to_batches()
+        archive = split.rsplit("/", 1)[-1]
+        for member in self._archive.infolist():
+            if member.is_dir():
+                continue
+            with io.TextIOWrapper(self._archive.open(member), "utf-8", "replace", newline="\n") as file:
+                first = 1
+                while lines := [line.removesuffix("\n").removesuffix("\r") for line in islice(file, self.ROWS)]:
+                    columns = [[archive] * len(lines), [member.filename] * len(lines), range(first, first + len(lines)), lines]
+                    kinds = [pa.string(), pa.string(), pa.int64(), pa.string()]
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds)], self.schema().names)
+                    first += len(lines)
 
     def close(self) -> None:
-        self._file.close(force=True)
+        self._archive.close()

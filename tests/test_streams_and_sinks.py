@@ -3,6 +3,7 @@
 import json
 import os
 import sys
+import zipfile
 
 import compare
 from pyspark import cloudpickle
@@ -17,7 +18,7 @@ from eddy.sinks.custom import JsonLinesWriter, write_each_row
 from eddy.sinks.keyvalue import write_hash
 from eddy.sinks.search import bulk_lines, send
 from eddy.sinks.text import write_single_text
-from eddy.sources.custom import ParquetRangeSource, register
+from eddy.sources.custom import ZippedLines, register
 from eddy.sources.tables import read_table, table_path
 from eddy.streaming import jobs, replay
 
@@ -149,20 +150,32 @@ def test_row_sink_leaves_nothing_of_a_failed_attempt(tmp_path):
     assert not JsonLinesWriter(str(tmp_path)).open(0, 0)
 
 
-def test_split_source_reads_batch_and_stream(spark, small_dir):
-    register(spark, "test_ranges", ParquetRangeSource)
-    path = new_work_path(spark, "range-table")
-    read_table(spark, small_dir, "sensor_files").repartition(3).write.option("parquet.block.size", 4096).parquet(path)
-    small = spark.read.format("test_ranges").option("path", path).option("split_bytes", 3000).load()
-    assert compare.diff(small, small_dir, gateway_sql.USER_DEFINED_SOURCE_SQL) == ""
-    batch = spark.read.format("test_ranges").option("path", path).load()
-    assert compare.diff(batch, small_dir, gateway_sql.USER_DEFINED_SOURCE_SQL) == ""
-    work = new_work_path(spark, "split-stream")
-    stream = spark.readStream.format("test_ranges").option("path", path).load()
-    q = (stream.writeStream.format("parquet").option("path", f"{work}/out")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert spark.read.parquet(f"{work}/out").count() == batch.count()
+def test_zipped_lines_in_batch_and_on_a_stream(spark):
+    # Made-up archives; the second one lands while the stream is stopped.
+    folder = new_work_path(spark, "archives").removeprefix("file:")
+    os.makedirs(folder)
+
+    def land(name, files):
+        with zipfile.ZipFile(os.path.join(folder, name), "w", zipfile.ZIP_DEFLATED) as archive:
+            for file_name, text in files.items():
+                archive.writestr(file_name, text)
+        return {(name, f, k + 1, line.removesuffix("\r")) for f, text in files.items() for k, line in enumerate(text.splitlines() if "\r" not in text else text.split("\n")[:-1])}
+
+    register(spark, "zipped_lines", ZippedLines)
+    work = new_work_path(spark, "archive-stream")
+
+    def run():
+        stream = spark.readStream.format("zipped_lines").option("path", folder).load()
+        (stream.writeStream.format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start().awaitTermination())
+        return sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").collect())
+
+    want = land("a.zip", {"one.csv": "x\n\ny\n", "two.csv": "é\r\nz\r\n", "empty.csv": ""})
+    assert run() == sorted(want)
+    want |= land("b.zip", {"one.csv": "\n".join(str(k) for k in range(25_000))})
+    assert run() == sorted(want)
+    batch = spark.read.format("zipped_lines").option("path", folder).load()
+    assert batch.rdd.getNumPartitions() == 2 and sorted(tuple(r) for r in batch.collect()) == sorted(want)
 
 
 def test_fan_out_branches_match_their_jobs(spark, odd_dir):
