@@ -121,15 +121,16 @@ def plan_slices(df: DataFrame, time_col: str, rows_per_slice: int = DEFAULT_ROWS
         target = min(rows_per_slice, max(MIN_ROWS_PER_SLICE, math.ceil(n / (SLICES_PER_CORE * cores))))
     stretches: list[tuple[int, int, int]] = []
     bounds = [(0.0, int(row["lo"])), *zip(_SHARES, map(int, row["cuts"])), (1.0, int(row["hi"]) + 1)]
-    low_share, low = bounds[0]
+    (low_share, low), most = bounds[0], 0.0
     for share, high in bounds[1:]:
         # Stretches join until they fill a slice.
         rows, span = (share - low_share) * n, high - low
         if span <= 0 or (share < 1 and rows < target):
             continue
         stretches.append((low, high, max(1, math.ceil(span / max(1, math.ceil(rows / target))))))
-        low_share, low = share, high
-    while True:
+        low_share, low, most = share, high, max(most, rows)
+    # No slice holds more than its stretch, so short stretches need no count.
+    while most > 2 * target:
         slices = Slices.over(stretches)
         # Only slices that hold too many rows, and more than one instant, come to the driver.
         counted = df.groupBy(slices.of(pos).alias("slice")).agg(F.count(pos).alias("rows"), F.min(pos).alias("lo"), F.max(pos).alias("hi"))
@@ -137,6 +138,7 @@ def plan_slices(df: DataFrame, time_col: str, rows_per_slice: int = DEFAULT_ROWS
         if not full:
             return slices
         stretches = _cut_again(stretches, slices.firsts, full, target)
+    return Slices.over(stretches)
 
 
 def _cut_again(stretches: list[tuple[int, int, int]], firsts: tuple[int, ...], full: list, target: int) -> list[tuple[int, int, int]]:
