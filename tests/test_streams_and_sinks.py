@@ -11,7 +11,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from eddy.operators import ordering
-from eddy.plans import gateway_sql, lines_sql, sensors, sensors_sql
+from eddy.plans import lines_sql, sensors, sensors_sql
 from eddy.session import new_work_path
 from eddy.sinks.board import BoardTable
 from eddy.sinks.custom import JsonLinesWriter, write_each_row
@@ -19,7 +19,7 @@ from eddy.sinks.keyvalue import write_hash
 from eddy.sinks.search import bulk_lines, send
 from eddy.sinks.text import write_single_text
 from eddy.sources.custom import ZippedLines, register
-from eddy.sources.tables import read_table, table_path
+from eddy.sources.tables import read_table
 from eddy.streaming import jobs, replay
 
 # Helpers defined here run on executors, which cannot import this test module.
