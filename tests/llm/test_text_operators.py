@@ -237,6 +237,28 @@ def test_shards_are_even_and_keep_copies_together(docs, rows, empty):
     assert sharding.balanced_shards(empty, 5).count() == 0
 
 
+@pytest.mark.parametrize("copies", [5, 60])
+def test_shards_are_equal_where_all_texts_have_copies(spark, copies):
+    rng = random.Random(copies)
+    texts = [" ".join(words(rng, rng.randint(5, 60))) for _ in range(6000 // copies)]
+    table = [(k, texts[k % len(texts)]) for k in range(6000)] + [(k, "one third") for k in range(6000, 9000)]
+    got = sharding.balanced_shards(spark.createDataFrame(table, "doc_id long, text string"), 24).collect()
+    load, groups = collections.Counter(), collections.defaultdict(set)
+    for r in got:
+        load[r.shard] += r["size"]
+        groups[table[r.doc_id][1]].add(r.shard)
+    mean, longest = sum(load.values()) / 24, max(r["size"] for r in got)
+    assert len(got) == 9000 and len(load) == 24 and max(abs(x - mean) for x in load.values()) <= max(longest, 0.01 * mean)
+    apart = sum(len(s) > 1 for s in groups.values())
+    assert apart < max(0.05 * len(texts), 25)
+
+
+def test_room_on_a_shard_counts_what_leaves_it():
+    # Two full shards can swap equal amounts; a third one that nothing leaves takes nothing.
+    assert sharding.quotas({(0, 1): 10, (1, 0): 10}, [50, 50], [50, 50]) == [1, 1]
+    assert sharding.quotas({(0, 2): 10, (1, 0): 5}, [50, 50, 50], [50, 50, 50])[2] == 0
+
+
 @pytest.mark.parametrize("block, part", [(nearest.BLOCK_ROWS, nearest.PART_ROWS), (200, 4)])
 def test_best_matches_equal_all_scores(spark, monkeypatch, block, part):
     monkeypatch.setattr(nearest, "BLOCK_ROWS", block)
