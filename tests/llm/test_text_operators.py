@@ -158,11 +158,41 @@ def test_quality_measures_and_recurring_lines(docs, rows, empty):
     assert found(got, "doc_id", *quality.MEASURES) == sorted((-1 if r[0] is None else r[0], *measured(r[1])) for r in rows)
     assert quality.quality_rules(empty).count() == 0
     # At a limit of one document, copies on one host have no line of their own.
-    strict = {r.doc_id: r for r in quality.quality_rules(docs, line_documents=1).collect()}
+    strict = {r.doc_id: r for r in quality.quality_rules(docs, line_documents=1, line_share=0).collect()}
     assert strict[201].removed_words == strict[201].n_words and strict[1].removed_words == strict[1].n_words
     assert strict[2].removed_words == 0 and not strict[201].kept
 
 
+def test_recurring_lines_are_removed_from_texts(spark):
+    rng, table = random.Random(3), []
+    # Invented page furniture; the host "small" has too few documents for a limit of its own.
+    furniture = ["Read  more: page {}", "ÜBER uns und mehr", "a b"]
+    for k in range(300):
+        lines = [" ".join(words(rng, rng.randint(0, 40))) for _ in range(rng.randint(1, 6))]
+        for x in furniture:
+            for _ in range(rng.choice([0, 0, 1, 2])):
+                lines.insert(rng.randint(0, len(lines)), x.format(k))
+        table.append((k, "\n".join(lines) + rng.choice(["", "\n", "\n\n"]), "small" if k % 50 == 0 else "large", 0))
+    table += [(400, None, "large", 0), (401, "", "large", 0), table[7]]
+
+    folded = lambda line: " ".join(re.sub("[0-9]", "0", re.sub("[A-Z]", lambda m: m[0].lower(), line)).split())
+    hosts, held = collections.Counter(r[2] for r in table), collections.Counter()
+    for _, text, host, _ in table:
+        held.update({(host, folded(x)) for x in (text or "").split("\n") if x.split()})
+    want = []
+    for k, text, host, _ in table:
+        left = "".join(x for x in re.findall(r"[^\n]*\n|[^\n]+", text or "") if not x.split() or not (held[host, folded(x)] > max(20, 0.1 * hosts[host])))
+        n, m = len((text or "").split()), len(left.split())
+        if n >= 50 and m >= 50 and 2 * m >= n:
+            want.append((k, left, len(left)))
+    frame = spark.createDataFrame(table, "doc_id long, text string, source string, n_chars int")
+    got = quality.clean_documents(frame, line_share=0.1)
+    kept = {r.doc_id for r in quality.quality_rules(frame, line_share=0.1).where("not base_failed").collect()}
+    assert got.columns == frame.columns
+    assert found(got, "doc_id", "text", "n_chars") == sorted(x for x in want if x[0] in kept)
+    assert len(want) > 50 and any(left != table[k][1] for k, left, _ in want)
+
+
 def ranks():
     with open(bpe_tree.ranks_file(), "rb") as file:
         return bpe_tree.encoding(file.read())
