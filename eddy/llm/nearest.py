@@ -1,12 +1,12 @@
 """Exact highest inner products by reading sorted lists from the top.
 
 Every component of the candidates is a list sorted by value.  A query reads a
-list from the end that its own component favours.  A candidate's score is at
-most what has been read of it plus, for every list where it hasn't turned up,
-the query's share of the value where reading stands.  Reading goes on until at
-least k candidates are known to reach a score that no other can; scores of those
-that still can are then summed in full.  Lists are read in strides, and one
-matrix product moves the bounds of all queries and candidates of a block.
+list from the end that its own component favours.  What has been read of a candidate
+bounds its score: values that are still unread count as the value where reading
+stands for the upper bound, and as the last one of the list for the lower bound.
+Reading stops when few candidates have an upper bound that reaches the k-th best
+lower bound; only their scores are then summed in full.  Lists are read in
+strides, and matrix products move the bounds of all queries and candidates of a block.
 """
 
 from __future__ import annotations
@@ -27,41 +27,45 @@ QUERY_ROWS = 256
 #: Queries that one task holds beside its block, about.
 PART_ROWS = 65_536
 #: How much of every list has been read after each stride.
-STRIDES = (0.5, 0.75, 1.0)
+STRIDES = (1 / 32, 1 / 8, 1 / 4, 1 / 2, 3 / 4, 1.0)
 
 
-def top_scores(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, keys: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query, its number and the places and scores of candidates that include its ``k`` best.
+def bounds(q: np.ndarray, x: np.ndarray, lists: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest scores that ``x`` can have for ``q`` when ``depth`` values of each sorted list are read.
+
+    Values that equal the last one read count as read.
+    """
+    plus, minus = np.maximum(q, 0), np.minimum(q, 0)
+    top, bottom = lists[-depth], lists[depth - 1]
+    low = plus @ np.where(x >= top, x, lists[0]).T + minus @ np.where(x <= bottom, x, lists[-1]).T
+    return low, plus @ np.maximum(x, top).T + minus @ np.minimum(x, bottom).T
+
+
+def top_scores(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, keys: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+    """For each query, its number, the places and scores of candidates that include its ``k`` best, and how far it read.
 
     ``queries`` and ``rows`` are integer matrices; a candidate whose key equals the query's ``own`` is left out.
     Ties at the last score are all returned.
     """
     lists, n = np.sort(rows, axis=0).astype(float), len(rows)
     q, x = queries.astype(float), rows.astype(float)
-    plus, minus = np.maximum(q, 0), np.minimum(q, 0)
-    # The best scores among a few candidates are a floor for the k-th score.
-    floor = np.full(len(q), -np.inf)
-    few = np.argsort(-np.abs(x).sum(axis=1), kind="stable")[: max(64, n // 64)]
-    if len(few) > k:
-        known = q @ x[few].T
-        known[own[:, None] == keys[few][None, :]] = -np.inf
-        floor = np.partition(known, len(few) - k, axis=1)[:, len(few) - k]
     active = np.arange(len(q))
     for share in STRIDES:
-        depth = min(n, int(np.ceil(share * n)))
-        top, bottom = lists[n - depth], lists[depth - 1]
-        most = plus[active] @ np.maximum(x, top).T + minus[active] @ np.minimum(x, bottom).T
-        can = most >= (floor[active] - 1e-6 * (1 + np.abs(floor[active])))[:, None]
-        left = can.sum(axis=1)
-        for at in np.flatnonzero((left <= max(64, n // 16)) | (share == STRIDES[-1])):
+        depth = int(np.ceil(share * n))
+        low, high = bounds(q[active], x, lists, depth)
+        low[own[active][:, None] == keys[None, :]] = -np.inf
+        floor = np.partition(low, n - k, axis=1)[:, n - k] if n > k else np.full(len(active), -np.inf)
+        can = high >= np.where(np.isfinite(floor), floor - 1e-6 * (1 + np.abs(floor)), -np.inf)[:, None]
+        done = (can.sum(axis=1) <= max(64, n // 16)) | (depth == n)
+        for at in np.flatnonzero(done):
             i = int(active[at])
             places = np.flatnonzero(can[at] & (keys != own[i]))
             scores = rows[places] @ queries[i]
             if len(places) > k:
                 last = np.partition(scores, len(scores) - k)[len(scores) - k]
                 places, scores = places[scores >= last], scores[scores >= last]
-            yield i, places, scores
-        active = active[(left > max(64, n // 16)) & (share != STRIDES[-1])]
+            yield i, places, scores, depth
+        active = active[~done]
         if not len(active):
             return
 
@@ -87,7 +91,7 @@ def _search(k: int):
                     continue
                 for first in range(0, len(asked), QUERY_ROWS):
                     at = asked[first : first + QUERY_ROWS]
-                    for i, places, scores in top_scores(vectors[at], keys[at], vectors[held], keys[held], k):
+                    for i, places, scores, _ in top_scores(vectors[at], keys[at], vectors[held], keys[held], k):
                         # Of equal scores only the smallest ids can count.
                         order = np.lexsort((ids[held][places], -scores))[:k]
                         own = np.full(len(order), at[i])

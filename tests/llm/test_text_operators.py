@@ -307,6 +307,22 @@ def test_best_matches_equal_all_scores(spark, monkeypatch, block, part):
     assert found(got, "query_id", "rank", "vec_id", "score") == sorted(want)
 
 
+def test_reading_stops_where_no_other_can_qualify():
+    rng = np.random.default_rng(2)
+    rows = rng.integers(-3, 4, (4000, 6))
+    rows[100:120] += rng.integers(500, 900, (20, 6))
+    queries = rng.integers(1, 9, (30, 6))
+    depths = []
+    for i, places, scores, depth in nearest.top_scores(queries, np.full(30, -1), rows, np.arange(4000), 5):
+        full = rows @ queries[i]
+        assert sorted(scores)[-5:] == sorted(full)[-5:] and (full[places] == scores).all()
+        depths.append(depth)
+    assert depths == [125] * 30
+
+    low, high = nearest.bounds(queries.astype(float), rows.astype(float), np.sort(rows, axis=0).astype(float), 700)
+    assert (low <= queries @ rows.T).all() and (high >= queries @ rows.T).all()
+
+
 def test_only_the_longest_snapshots_are_rendered(spark):
     # Invented turns: 1 begins 2, 3 equals 2, 4 differs in its second turn, 5 has a mark in its text.
     turns = {1: "ab", 2: "abc", 3: "abc", 4: "ax", 5: ["<|im_end|>"], 6: [None], None: "ab"}
