@@ -335,6 +335,42 @@ def test_only_the_longest_snapshots_are_rendered(spark):
     assert chat.render(chat.maximal_conversations(kept.limit(0).select("conv_id", F.col("place").alias("turn"), "role", "text"))).count() == 0
 
 
+def test_maximal_conversations_equal_a_comparison_of_all_pairs(spark):
+    # Invented conversations of short turns, many of which begin others or equal them.
+    rng = random.Random(11)
+    said = {k: tuple((rng.choice(["user", "assistant"]) if rng.random() < 0.1 else ["user", "assistant"][j % 2], rng.choice("ab")) for j in range(rng.randint(1, 7))) for k in range(400)}
+    table = [(c, j, role, text) for c, turns in said.items() for j, (role, text) in enumerate(turns)]
+    rng.shuffle(table)
+    kept = chat.maximal_conversations(spark.createDataFrame(table, "conv_id long, turn long, role string, text string"))
+    got = {r.conv_id: r for r in chat.render(kept).collect()}
+    longest = {t for t in said.values() if not any(len(o) > len(t) and o[: len(t)] == t for o in said.values())}
+    assert {said[c] for c in got} == longest and len(got) == len(longest)
+    assert all(r.copies == sum(t == said[c] for t in said.values()) and c == min(k for k, t in said.items() if t == said[c]) for c, r in got.items())
+
+
+def test_similar_paragraphs_equal_a_comparison_of_all_pairs(spark):
+    rng, table = random.Random(21), []
+    for _ in range(60):
+        base = words(rng, rng.randint(30, 90))
+        for _ in range(rng.randint(1, 4)):
+            own = list(base)
+            for at in rng.sample(range(len(own)), rng.choice([0, 1, 1, 2])):
+                own[at] = f"changed{rng.random()}"
+            table.append((len(table), " ".join(own)))
+    sets = {k: {tuple(x[i : i + 5]) for i in range(len(x) - 4)} for k, x in ((k, t.split()) for k, t in table)}
+    root = {k: k for k in sets}
+    for a in sets:
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = {k: low if r == high else r for k, r in root.items()}
+    sizes = collections.Counter(root.values())
+    got = passages.repeated_passages(spark.createDataFrame(table, "doc_id long, text string"))
+    whole = {r.doc_id: r.first_doc_id for r in got.collect() if r.start == 0 and r.stop == len(table[r.doc_id][1].encode())}
+    want = {k: r for k, r in root.items() if sizes[r] > 1}
+    assert len(want) > 50 and {k: whole.get(k) for k in want} == want
+
+
 def test_shared_passages_are_found_and_cut_once(docs, rows, empty):
     windows = collections.defaultdict(set)
     for k, r in enumerate(rows):
