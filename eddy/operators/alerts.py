@@ -21,15 +21,19 @@ Rows are cut into ``(key, slice)`` chunks (see :mod:`eddy.operators.ordering`):
 2. *Resolve* entry baselines per key by walking the small summary in slice
    order.  Its size is slices x records, not rows.
 3. *Emit* alerts per chunk in parallel from its resolved entry baseline.
+
+Only keys with many rows are cut; any other key is one chunk that starts from
+the initial baseline.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,46 +143,54 @@ def _resolve_entries(keys, threshold, initial):
     return run
 
 
-def _emit_chunk(order, value_col, threshold, out_cols):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, t = _sorted_values(pdf, order, value_col)
-        baseline = float(pdf["_entry"].iloc[0])
-        rows, baselines = [], []
-        pos = 0
-        while True:
-            j = _next_alert(t, pos, baseline, threshold)
-            if j < 0:
-                break
-            rows.append(j)
-            baselines.append(baseline)
-            baseline = float(t[j])
-            pos = j + 1
-        out = pdf.iloc[rows].copy()
-        out["baseline"] = np.array(baselines, dtype=np.float64)
-        return out[out_cols]
+def _emit_alerts(value_col: str, threshold: float, out_cols: Sequence[str]):
+    """Alerts of rows in order; ``_first`` marks the first row of a chunk, which starts from its ``_entry``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        baseline = 0.0
+        for batch in batches:
+            t = batch.column(value_col).to_numpy(zero_copy_only=False)
+            entries = batch.column("_entry").to_numpy(zero_copy_only=False)
+            first = batch.column("_first").to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(first)
+            rows, baselines = [], []
+            # The chunk of the batch before goes on up to the first start.
+            for start, end in zip([0, *starts.tolist()], [*starts.tolist(), len(t)]):
+                if start == end:
+                    continue
+                if first[start]:
+                    baseline = float(entries[start])
+                chunk, at = t[start:end], 0
+                while (at := _next_alert(chunk, at, baseline, threshold)) >= 0:
+                    rows.append(start + at)
+                    baselines.append(baseline)
+                    baseline = float(chunk[at])
+                    at += 1
+            found = batch.select(out_cols).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*found.columns, pa.array(baselines, pa.float64())], [*out_cols, "baseline"])
     return run
 
 
 def deadband_alerts(df: DataFrame, keys: Sequence[str], value_col: str, order: Sequence[str],
                     threshold: float = 10.0, initial_baseline: float = 0.0,
-                    slice_col: str = ordering.SLICE) -> DataFrame:
+                    slice_col: str = ordering.SLICE, busy_rows: int = ordering.BUSY_ROWS) -> DataFrame:
     """Rows that differ from the key's last alerted value by more than ``threshold``.
 
     Adds ``baseline``: the last alerted value before this alert (the initial
     baseline for the key's first alert).  ``df`` must carry ``slice_col``.
+    Keys of at most ``busy_rows`` rows are one chunk, which needs no summary.
     """
     ship_package(df.sparkSession)
     if slice_col != ordering.SLICE:
         df = df.withColumnRenamed(slice_col, ordering.SLICE)
     keys = list(keys)
     work_cols = list(dict.fromkeys([*keys, ordering.SLICE, *order, value_col]))
-    base = df.repartition(*keys, ordering.SLICE)
+    base = ordering.joined_slices(df, keys, busy_rows=busy_rows)
     summary_schema = T.StructType(
         [T.StructField("_rec_pos", T.LongType()), T.StructField("_rec_value", T.DoubleType()),
          T.StructField("_rec_exit", T.DoubleType())]
         + [df.schema[k] for k in keys] + [T.StructField(ordering.SLICE, T.LongType())]
     )
-    summary = base.select(*work_cols).groupBy(*keys, ordering.SLICE).applyInPandas(
+    summary = base.where("_busy").select(*work_cols).groupBy(*keys, ordering.SLICE).applyInPandas(
         _summarize_chunk(keys, order, value_col, threshold), summary_schema
     )
     entry_schema = T.StructType([T.StructField(ordering.SLICE, T.LongType()), T.StructField("_entry", T.DoubleType())]
@@ -186,11 +198,13 @@ def deadband_alerts(df: DataFrame, keys: Sequence[str], value_col: str, order: S
     entries = summary.groupBy(*keys).applyInPandas(
         _resolve_entries(keys, threshold, initial_baseline), entry_schema
     )
-    out_cols = [c for c in df.columns if c != ordering.SLICE] + ["baseline"]
-    out_schema = T.StructType([df.schema[c] for c in out_cols if c != "baseline"]
-                              + [T.StructField("baseline", T.DoubleType())])
+    out_cols = [c for c in df.columns if c != ordering.SLICE]
+    out_schema = T.StructType([df.schema[c] for c in out_cols] + [T.StructField("baseline", T.DoubleType())])
+    in_order = Window.partitionBy(*keys, ordering.SLICE).orderBy(*order)
+    # One entry for each slice of a busy key.
     return (
-        ordering.null_safe_join(base, entries, [*keys, ordering.SLICE], "inner")
-        .groupBy(*keys, ordering.SLICE)
-        .applyInPandas(_emit_chunk(order, value_col, threshold, out_cols), out_schema)
+        ordering.null_safe_join(base, F.broadcast(entries), [*keys, ordering.SLICE], "left")
+        .withColumns({"_entry": F.coalesce("_entry", F.lit(float(initial_baseline))), "_first": F.row_number().over(in_order) == 1})
+        .select(*dict.fromkeys([*out_cols, value_col]), "_entry", "_first")
+        .mapInArrow(_emit_alerts(value_col, threshold, out_cols), out_schema)
     )

@@ -131,3 +131,17 @@ def test_lateness_status_equals_watermark_model(spark, events, rows_per_slice):
             want = "on_time" if wm_ms < last_ms else ("late_accepted" if wm_ms < last_ms + 15_000 else "too_late")
         assert got[i] == want, (i, events)
         seen_max = t if seen_max is None else max(seen_max, t)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=ROWS, rows_per_slice=st.sampled_from([1, 5]), busy_rows=st.sampled_from([0, 3]))
+def test_deadband_of_keys_cut_into_slices(spark, rows, rows_per_slice, busy_rows):
+    got = alerts.deadband_alerts(_frame(spark, rows, rows_per_slice), ["k"], "v", ["seq"], 10.0, busy_rows=busy_rows)
+    assert sorted(_key((r.k, r.seq, r.baseline, r.v)) for r in got.collect()) == sorted(_key(r) for r in _deadband_model(rows))
+
+
+def test_only_busy_keys_are_cut_into_slices(spark):
+    rows = spark.range(3000).selectExpr("id AS seq", "IF(id % 2 = 0, 'busy', concat('k', id % 50)) AS k")
+    joined = ordering.joined_slices(ordering.with_slice(rows, "seq", 100), ["k"], busy_rows=100)
+    chunks = {r.k: r.n for r in joined.groupBy("k").agg(F.countDistinct(ordering.SLICE).alias("n")).collect()}
+    assert chunks.pop("busy") == 30 and set(chunks.values()) == {1}
