@@ -21,7 +21,8 @@ from typing import Any
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -110,20 +111,21 @@ def _chunk_totals(base: DataFrame, group_cols: Sequence[str], order: Sequence[st
 
 def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], value_cols: Sequence[str],
                combine: Callable[[tuple, tuple], tuple], out_cols: Sequence[T.StructField],
-               slice_col: str = ordering.SLICE) -> DataFrame:
+               slice_col: str = ordering.SLICE, busy_rows: int = ordering.BUSY_ROWS) -> DataFrame:
     """Running fold of ``value_cols`` per key in ``order``: one result per row.
 
     ``combine(acc, row)`` takes and returns tuples shaped like ``value_cols``
-    and must be associative.  The fold runs per ``(key, slice)`` chunk; each
-    chunk starts from the fold of all earlier chunks of its key, which is
-    computed from one total per chunk.  ``df`` must carry ``slice_col``.
+    and must be associative.  A key with more than ``busy_rows`` rows is folded
+    per slice; each slice starts from the fold of all earlier ones of its key,
+    which is computed from one total per slice.  ``df`` must carry ``slice_col``.
     Output: the input columns plus ``out_cols`` (the running accumulator).
     """
     ship_package(df.sparkSession)
     keys, acc_names = list(keys), [f.name for f in out_cols]
     group_cols = [*keys, slice_col]
-    base = df.repartition(*group_cols)
-    totals = _chunk_totals(base, group_cols, order, value_cols, combine, out_cols)
+    # The rows keep the slice that they came with.
+    base = ordering.joined_slices(df.withColumn("_own_slice", F.col(slice_col)), keys, slice_col, busy_rows)
+    totals = _chunk_totals(base.where("_busy"), group_cols, order, value_cols, combine, out_cols)
 
     prefix_schema = T.StructType([df.schema[k] for k in group_cols] + [T.StructField("_p_has", T.BooleanType())]
                                  + [T.StructField(f"_p_{n}", f.dataType) for n, f in zip(acc_names, out_cols)])
@@ -145,16 +147,27 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], value_c
     in_cols = list(df.columns)
     out_schema = T.StructType([df.schema[c] for c in in_cols] + list(out_cols))
     arrow_out = to_arrow_schema(out_schema)
+    kept = ["_own_slice" if c == slice_col else c for c in in_cols]
+    acc_types = [arrow_out.field(len(in_cols) + i).type for i in range(len(acc_names))]
 
-    def finish(table: pa.Table) -> pa.Table:
-        rows = _sorted_rows(table, order)
-        first = rows[0]
-        start = tuple(first[f"_p_{n}"] for n in acc_names) if first["_p_has"] else None
-        out = [{c: r[c] for c in in_cols} | dict(zip(acc_names, acc))
-               for r, acc in zip(rows, _fold(rows, start, value_cols, combine))]
-        return pa.Table.from_pylist(out, schema=arrow_out)
-
-    return ordering.null_safe_join(base, prior, group_cols, "left").groupBy(*group_cols).applyInArrow(finish, out_schema)
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc = None
+        for batch in batches:
+            starts = batch.column("_start").to_pylist()
+            running = []
+            for start, value in zip(starts, zip(*[batch.column(c).to_pylist() for c in value_cols])):
+                if start is not None:
+                    acc = tuple(start[f"_p_{n}"] for n in acc_names) if start["_p_has"] else None
+                acc = value if acc is None else combine(acc, value)
+                running.append(acc)
+            folded = [pa.array([r[i] for r in running], t) for i, t in enumerate(acc_types)]
+            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, *folded], names=arrow_out.names)
+
+    in_order = Window.partitionBy(*group_cols).orderBy(*order)
+    start = F.struct(F.coalesce("_p_has", F.lit(False)).alias("_p_has"), *[f"_p_{n}" for n in acc_names])
+    # One row for each slice of a busy key.
+    joined = ordering.null_safe_join(base, F.broadcast(prior), group_cols, "left")
+    return joined.withColumn("_start", F.when(F.row_number().over(in_order) == 1, start)).mapInArrow(finish, out_schema)
 
 
 def window_fold(df: DataFrame, window_keys: Sequence[str], order: Sequence[str], value_cols: Sequence[str],

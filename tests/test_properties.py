@@ -140,6 +140,16 @@ def test_deadband_of_keys_cut_into_slices(spark, rows, rows_per_slice, busy_rows
     assert sorted(_key((r.k, r.seq, r.baseline, r.v)) for r in got.collect()) == sorted(_key(r) for r in _deadband_model(rows))
 
 
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=ROWS, rows_per_slice=st.sampled_from([1, 5]), busy_rows=st.sampled_from([0, 3]))
+def test_keyed_fold_of_keys_cut_into_slices(spark, rows, rows_per_slice, busy_rows):
+    sliced = _frame(spark, rows, rows_per_slice)
+    total = T.StructField("seq_sum", T.LongType())
+    folded = udfs.keyed_fold(sliced, ["k"], ["seq"], ["seq"], lambda acc, row: (acc[0] + row[0],), [total], busy_rows=busy_rows)
+    want = [(k, i, i // rows_per_slice, sum(j for j, (other, _) in enumerate(rows[: i + 1]) if other == k)) for i, (k, _) in enumerate(rows)]
+    assert sorted((r.k, r.seq, r[ordering.SLICE], r.seq_sum) for r in folded.collect()) == sorted(want)
+
+
 def test_only_busy_keys_are_cut_into_slices(spark):
     rows = spark.range(3000).selectExpr("id AS seq", "IF(id % 2 = 0, 'busy', concat('k', id % 50)) AS k")
     joined = ordering.joined_slices(ordering.with_slice(rows, "seq", 100), ["k"], busy_rows=100)
