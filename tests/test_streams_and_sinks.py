@@ -320,3 +320,12 @@ def test_jobs_deliver_exactly_the_rows_they_return(spark, small_dir, tmp_path):
     fields = sensors.sensor_hash_latest(spark, small_dir, FileHash)
     lines = [x for p in tmp_path.iterdir() for x in p.read_text(encoding="utf-8").splitlines()]
     assert sorted(lines) == sorted("\t".join(r) for r in fields.collect()) and lines
+
+
+def test_replayed_micro_batches_use_every_core(spark, odd_dir):
+    from eddy.plans import streams
+
+    out = streams.sensor_bus_ingest(spark, odd_dir, rows_per_slice=4000)
+    staged = read_table(spark, odd_dir, "sensor_messages").count() / 4000
+    batches = {path.split("batch=")[1].split("/")[0] for path in out.inputFiles()}
+    assert staged > 4 and len(batches) <= 1 + 2 * staged // 16
