@@ -9,8 +9,10 @@ import json
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,3 +186,11 @@ def test_equal_subtrees_are_one_node():
     assert trees.roots[0] == trees.roots[1] != trees.roots[2]
     assert all(x.shape[1] == 2 for x in trees.children)
     assert json.dumps(trees.counts.tolist()) == "[0, 1]"
+
+
+def test_blocks_of_aligned_texts_are_small_rows(spark):
+    models = spark.sparkContext.broadcast(tuple(Path(os.environ["TOKENIZER_DIR"], name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "CAST(repeat(concat('some words ', id, ' '), 250) AS BINARY) AS text")
+    blocks = docs.mapInArrow(alignment._blocks(models, pa.int64()), alignment.BLOCK.format("bigint"))
+    sizes = [r[0] for r in blocks.selectExpr("length(places)").collect()]
+    assert len(sizes) > 1 and max(sizes) < 6_000_000
