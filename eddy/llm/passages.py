@@ -36,8 +36,8 @@ PASSAGE_WORDS = 24
 SEED_WORDS = 8
 #: Paragraphs of one likely group that one task compares at most, twice.
 GROUP_BLOCK = 2000
-#: A seed or stretch that stands in more places than this is combined before it is shuffled.
-FREQUENT = 5000
+#: A seed or stretch that stands in more places than this, and than this share of all, is combined before it is shuffled.
+FREQUENT, FREQUENT_SHARE = 5000, 0.001
 STEPS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -214,10 +214,11 @@ def _compare(least: float):
 
 def similar_paragraphs(texts: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Classes of different lines that are similar, directly or over others: ``line`` (its hash) and ``root``."""
-    buckets = lines.select("line", F.posexplode("bands").alias("band", "bucket"))
-    ends = buckets.groupBy("band", "bucket").agg(F.min("line").alias("lowest"), F.max("line").alias("highest"))
+    # Each band has hash functions of its own, so its buckets are not those of other bands.
+    buckets = lines.select("line", F.explode("bands").alias("bucket"))
+    ends = buckets.groupBy("bucket").agg(F.min("line").alias("lowest"), F.max("line").alias("highest"))
     mixed = staged(ends.where("lowest <> highest").drop("highest"), "buckets")
-    likely = components(buckets.join(mixed, ["band", "bucket"]).select("line", "lowest"))
+    likely = components(buckets.join(mixed, "bucket").select("line", "lowest"))
     each = lines.join(likely, F.col("line") == F.col("node")).groupBy("root", "line").agg(F.min(F.struct("nr", "start", "stop")).alias("at"))
     asked = each.groupBy("at.nr").agg(F.collect_list(F.struct("root", "line", "at.start", "at.stop")).alias("asked"))
     sets = staged(texts.join(asked, "nr").select("text", "asked").mapInArrow(_line_sets, "root long, line long, found binary"), "shingles")
@@ -232,6 +233,12 @@ def similar_paragraphs(texts: DataFrame, lines: DataFrame, least: float = SIMILA
     return components(links).select(F.col("node").alias("line"), "root")
 
 
+def frequent_pieces(pieces: DataFrame) -> list[int]:
+    """All pieces in more than ``FREQUENT`` places and ``FREQUENT_SHARE`` of all, and maybe rarer ones: a thousand at most."""
+    share = max(FREQUENT / max(1, pieces.count()), FREQUENT_SHARE)
+    return pieces.stat.freqItems(["piece"], share).first()[0] if share < 1 else []
+
+
 def shared_pieces(pieces: DataFrame, who: Column) -> DataFrame:
     """The pieces that stand in more than one text, with ``first``, the least ``who`` that holds each.
 
@@ -239,12 +246,12 @@ def shared_pieces(pieces: DataFrame, who: Column) -> DataFrame:
     equal words meet in one task, but for frequent ones: of those only each
     task's least and greatest texts are shuffled, and joined back.
     """
-    frequent = staged(pieces.groupBy("piece").count().where(F.col("count") > FREQUENT).select("piece"), "frequent")
-    ends = [F.min(who).alias("first"), F.max("nr").alias("last"), F.min("nr").alias("least")]
-    often = staged(pieces.join(frequent, "piece").groupBy("piece").agg(*ends), "frequent-ends")
-    same = Window.partitionBy("piece")
-    rest = pieces.join(frequent, "piece", "left_anti").select("*", F.min(who).over(same).alias("first"), F.max("nr").over(same).alias("last"), F.min("nr").over(same).alias("least"))
-    return rest.unionByName(pieces.join(often, "piece")).where("least <> last and first is not null").drop("least", "last")
+    frequent, same = F.col("piece").isin(frequent_pieces(pieces)), Window.partitionBy("piece")
+    ends = {"first": F.min(who), "last": F.max("nr"), "least": F.min("nr")}
+    often = pieces.where(frequent)
+    often = often.join(F.broadcast(often.groupBy("piece").agg(*[x.alias(c) for c, x in ends.items()])), "piece")
+    rest = pieces.where(~frequent).select("*", *[x.over(same).alias(c) for c, x in ends.items()])
+    return rest.unionByName(often).where("least <> last and first is not null").drop("least", "last")
 
 
 def shared_stretches(texts: DataFrame, gone: DataFrame) -> DataFrame:
@@ -264,11 +271,11 @@ def shared_stretches(texts: DataFrame, gone: DataFrame) -> DataFrame:
         return staged(near.mapInArrow(_hashed(each), columns), "stretches")
 
     wide = hashed(staged(texts.mapInArrow(_seeds, "nr long, piece long, place int, stretches int"), "seeds"), False)
-    whole = staged(shared_pieces(wide, stays).where("first <= nr"), "whole")
+    whole = staged(shared_pieces(wide.drop("seed"), stays).where("first <= nr"), "whole")
     # A text that an earlier one covers as a whole has nothing to add; the others may still agree in part.
     rest = wide.join(whole.where("first < nr").select("nr", "place"), ["nr", "place"], "left_anti")
     single = hashed(staged(rest.select("nr", F.col("seed").alias("piece"), "place", "stretches"), "partial-seeds"), True)
-    shared = whole.unionByName(shared_pieces(single, stays).where("first <= nr"))
+    shared = whole.unionByName(shared_pieces(single.drop("seed"), stays).where("first <= nr"))
 
     in_first = Window.partitionBy("nr", "first").orderBy("place")
     reached = F.max(F.col("place") + F.col("stretches")).over(in_first.rowsBetween(Window.unboundedPreceding, -1))

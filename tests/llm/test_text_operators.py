@@ -403,6 +403,18 @@ def test_similar_paragraphs_need_the_exact_similarity(spark):
     assert {r.doc_id for r in got} == {0, 1}
 
 
+def test_rare_pieces_are_not_joined_with_frequent_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(passages, "FREQUENT", 20)
+    places = [(k % 90, 7) for k in range(400)] + [(k, 100 + k // 2) for k in range(300)] + [(5, 99), (5, 99)]
+    spark.createDataFrame(places, "nr long, piece long").write.parquet(f"{tmp_path}/pieces")
+    pieces = spark.read.parquet(f"{tmp_path}/pieces")
+    assert 7 in passages.frequent_pieces(pieces)
+    shared = passages.shared_pieces(pieces, F.col("nr"))
+    assert "LeftAnti" not in shared._jdf.queryExecution().optimizedPlan().toString()
+    least = {x: min(n for n, y in places if y == x) for _, x in places}
+    assert found(shared, "nr", "piece", "first") == sorted((n, x, least[x]) for n, x in places if x != 99)
+
+
 def test_a_passage_beside_an_older_one_stays_once(spark):
     rng = random.Random(12)
     x, y, *own = (words(rng, 60) for _ in range(8))
