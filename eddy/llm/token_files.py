@@ -10,8 +10,8 @@ length of each id's code word, which is all that the canonical code needs.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eddy.llm.tables import staged, table
+from eddy.llm.wordspans import span_hashes, text_blocks
 from eddy.session import new_work_path, ship_package
 
 MOST_BITS = 16
 STRIDE = 256
 BLOCK_IDS = 1 << 18
-#: Chunks of text whose ids a Python worker remembers, from one task to the next; about 200 bytes each.
-REMEMBERED = 800_000
-WIDE_SPACE = re.compile(r" \s|\s ")
+#: Chunks of text whose ids a Python worker remembers, from one task to the next; about 40 bytes each.
+REMEMBERED = 1_500_000
 
 
 @lru_cache(maxsize=1)
@@ -42,52 +42,126 @@ def tokenizer(content: bytes) -> Tokenizer:
     return found
 
 
+def _cuts() -> np.ndarray:
+    """For the classes of two neighbouring bytes, whether a text may be cut between them."""
+    space, other_space, letter, digit, sign, apostrophe, wide = range(7)
+    cut = np.zeros((7, 7), bool)
+    cut[2:, [space, other_space]] = True
+    kinds = [letter, digit, sign, apostrophe]
+    cut[np.ix_(kinds, kinds)] = ~np.eye(4, dtype=bool)
+    cut[sign, apostrophe] = cut[apostrophe, sign] = False
+    cut[apostrophe, letter] = False  # as in 's
+    return cut
+
+
+CLASS = np.full(256, 6, np.uint8)
+CLASS[:128] = 4
+CLASS[[9, 10, 11, 12, 13, 28, 29, 30, 31]] = 1
+CLASS[32], CLASS[39] = 0, 5
+CLASS[48:58] = 3
+CLASS[65:91] = CLASS[97:123] = 2
+CUTS = _cuts()
+#: Longer chunks are not remembered.
+CHUNK_BYTES = 64
+
+
+def chunk_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where texts can be cut so that no match of the byte-level split pattern crosses a cut.
+
+    White space goes with what follows it, as its own match depends on that, but for
+    one line feed between two characters of which neither is white space.
+    """
+    kind = CLASS[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = CUTS.ravel()[kind[:-1] * np.uint8(7) + kind[1:]]
+    # The last bytes of white space beyond ASCII, and of some other characters.
+    wide = np.flatnonzero(cut[1:-1] & (kind[:-1] == 6)) + 1
+    before, last = data[np.maximum(wide - 2, 0)], data[wide - 1]
+    cut[wide[((before == 0xC2) & ((last == 0x85) | (last == 0xA0))) | (before == 0x80) | (before == 0x81) | (before == 0x9A)]] = False
+    line = np.flatnonzero(data[1:-1] == 10) + 1
+    cut[line[cut[line] & (kind[line + 1] > 1) & (kind[line + 1] < 6)] + 1] = True
+    cut[bounds] = True
+    return np.flatnonzero(cut[:-1])
+
+
 class ChunkEncoder:
-    """Encodes texts by chunks that begin with a space after another character.
+    """Encodes texts by chunks whose ids, one after another, are those of the text.
 
-    No match of a byte-level split pattern crosses such a place, so the ids of
-    the chunks are those of the text.  Chunks recur, and their ids are kept.
+    Chunks recur, so their ids are kept, and found by a 64-bit hash of their bytes.
+    A tokenizer with another split pattern, or one that changes texts first, gets whole texts.
     """
 
     def __init__(self, content: bytes):
-        self.tokenizer, self.known = tokenizer(content), {}
+        self.tokenizer, spec = tokenizer(content), json.loads(content)
+        split = spec["pre_tokenizer"] or {}
+        plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+        self.in_chunks = plain and not spec["normalizer"] and all(x["special"] for x in spec["added_tokens"])
         # A space is written as U+0120 in a byte-level vocabulary.
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[k for x, k in vocabulary.items() if x[0] == "\u0120"]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.at, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        known, cut = self.known, [self._chunks(x) for x in texts]
-        new = set().union(*cut).difference(known)
+        if not self.in_chunks:
+            yield from (np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+            return
+        for _, data, bounds in text_blocks(pa.array([x.encode() for x in texts], pa.large_binary())):
+            starts = chunk_starts(data, bounds)
+            ends = np.append(starts[1:], len(data))
+            hashes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+            long = ends - starts > CHUNK_BYTES
+            if long.any():
+                # Each long chunk is one of its own, after the different short ones.
+                which[long] = len(hashes) + np.arange(long.sum())
+            place = np.searchsorted(self.known, hashes)
+            new = np.append(self.known, np.uint64(0))[place] != hashes
+            new |= place == len(self.known)
+            new &= ~long[first]
+            raw = data.tobytes()
+            self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            place = np.minimum(np.searchsorted(self.known, hashes), max(0, len(self.known) - 1))
+            alone = self._encoded([raw[a:b].decode() for a, b in zip(starts[long].tolist(), ends[long].tolist())])
+            sizes = np.array([len(x) for x in alone], np.int64)
+            store = np.concatenate([self.ids, *alone]) if alone else self.ids
+            known = (self.at[place], self.size[place]) if len(self.known) else (np.zeros(len(hashes), np.int64),) * 2
+            at = np.concatenate([known[0], len(self.ids) + np.cumsum(sizes) - sizes])[which]
+            size = np.concatenate([known[1], sizes])[which]
+            till = np.cumsum(size)
+            found = store[np.repeat(at - till + size, size) + np.arange(size.sum())]
+            edges = np.append(0, till)[np.searchsorted(starts, bounds)].tolist()
+            yield from (found[a:b] for a, b in zip(edges, edges[1:]))
+            if len(self.known) > REMEMBERED:
+                self._forget()
+
+    def _learn(self, hashes: np.ndarray, chunks: list[str]) -> None:
+        if not chunks:
+            return
+        found = self._encoded(chunks)
+        size = np.array([len(x) for x in found], np.int64)
+        at = len(self.ids) + np.cumsum(size) - size
+        place = np.searchsorted(self.known, hashes)
+        self.known, self.at, self.size = np.insert(self.known, place, hashes), np.insert(self.at, place, at), np.insert(self.size, place, size)
+        self.ids = np.concatenate([self.ids, *found])
+
+    def _encoded(self, chunks: list[str]) -> list[np.ndarray]:
+        out: list = [None] * len(chunks)
         # Chunks whose only space is the first character are encoded in rows: ids with a space show where each begins.
-        single = [x for x in new if x[:1] == " " and not x[-1].isspace() and " " not in x[1:]]
+        single = [k for k, x in enumerate(chunks) if x[0] == " " and not x[-1].isspace() and " " not in x[1:]]
         for k in range(0, len(single), 1000):
             row = single[k : k + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(row)], add_special_tokens=False)[0].ids, "<u4")
-            raw, first = ids.tobytes(), (4 * np.flatnonzero(self.opens[ids])).tolist()
-            known.update(zip(row, (raw[a:b] for a, b in zip(first, [*first[1:], len(raw)], strict=True))))
-        other = list(new.difference(single))
-        for chunk, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            known[chunk] = np.array(found.ids, "<u4").tobytes()
-        for chunks in cut:
-            yield np.frombuffer(b"".join(map(known.__getitem__, chunks)), "<u4")
-        if len(known) > REMEMBERED:
-            known.clear()
-
-    @staticmethod
-    def _chunks(text: str) -> list[str]:
-        found = text.split(" ")
-        if WIDE_SPACE.search(text):
-            # A space beside other white space is no safe cut, so such chunks stay together.
-            joined: list[str] = []
-            for k, x in enumerate(found):
-                part = " " + x if k else x
-                if joined and (not joined[-1] or joined[-1][-1].isspace()):
-                    joined[-1] += part
-                else:
-                    joined.append(part)
-            return joined
-        return [found[0], *[" " + x for x in found[1:]]]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join([chunks[x] for x in row])], add_special_tokens=False)[0].ids, "<u4")
+            first = np.flatnonzero(self.opens[ids]).tolist()
+            for x, a, b in zip(row, first, [*first[1:], len(ids)], strict=True):
+                out[x] = ids[a:b]
+        other = [k for k, x in enumerate(out) if x is None]
+        for k, found in zip(other, self.tokenizer.encode_batch_fast([chunks[k] for k in other], add_special_tokens=False)):
+            out[k] = np.array(found.ids, "<u4")
+        return out
 
 
 @lru_cache(maxsize=1)

@@ -403,6 +403,22 @@ def test_similar_paragraphs_need_the_exact_similarity(spark):
     assert {r.doc_id for r in got} == {0, 1}
 
 
+def test_chunks_have_the_ids_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        encoder = token_files.ChunkEncoder(file.read())
+    # Made-up texts of parts at which split patterns go one way or the other.
+    parts = [" ", " ", "\n", "\t", "\r", "a", "B", "s", "ll", "'s", "'re", "'", "$", ".", "1", "é", "à", "ß", "ة", "٣", "。", "😀", "\0", "_", "x" * 70]
+    parts += ["\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u202f", "\u205f", "\u3000", "<|endoftext|>"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(4000)]
+    want = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in want]
+
+    known = len(encoder.known)
+    list(encoder.encode(["zorb", "zorb. zorb, zorb! zorb; zorb: zorb? zorb) zorb5"]))
+    assert len(encoder.known) <= known + 12  # the word alone, after a space, and the signs
+
+
 def test_rare_pieces_are_not_joined_with_frequent_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(passages, "FREQUENT", 20)
     places = [(k % 90, 7) for k in range(400)] + [(k, 100 + k // 2) for k in range(300)] + [(5, 99), (5, 99)]
