@@ -222,6 +222,18 @@ def test_lateness_fixture(spark):
     assert got == [(0, 1, 9.0), (0, 2, 7.0), (15, 1, 8.0), (30, 1, 6.0)]
 
 
+def test_late_rows_go_on_from_the_on_time_result(spark):
+    # A null sensor is a sensor of its own; a NaN stays in all later results of its window.
+    rows = [(None, 1, 9.0), ("k", 2, 5.0), (None, 21, 8.0), (None, 2, 7.0), ("k", 3, float("nan")), ("k", 4, 1.0), ("late", 5, 3.0)]
+    classified = lateness.classify(readings(spark, rows), "event_time", ["arrival"], 15, 5, 15).cache()
+    emitted = lateness.window_emissions(classified, ["sensor_id"], "temperature", "event_time", ["arrival"])
+    got = sorted((str(r.sensor_id), r.window_start, r.emit_no, str(r.min_temperature), r.last_event_time, r.n_rows) for r in emitted.collect())
+    assert got == [
+        ("None", ts(0), 1, "9.0", ts(1), 1), ("None", ts(0), 2, "7.0", ts(2), 2), ("None", ts(15), 1, "8.0", ts(21), 1),
+        ("k", ts(0), 1, "5.0", ts(2), 1), ("k", ts(0), 2, "nan", ts(3), 2), ("k", ts(0), 3, "nan", ts(4), 3),
+        ("late", ts(0), 1, "3.0", ts(5), 1)]
+
+
 def test_min_with_nan_propagates(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", float("nan")), ("b", 2.0)], "k string, v double")
     got = {r.k: r.m for r in df.groupBy("k").agg(windows.min_with_nan("v").alias("m")).collect()}

@@ -42,6 +42,13 @@ def test_window_aggregates_combine_before_the_shuffle(spark, small_dir):
     assert re.search(r"HashAggregate\(keys=\[sensor_id.*partial_", plan, re.S) or "partial_" in plan
 
 
+def test_late_updates_need_no_join(spark, small_dir):
+    # A join would hold on-time results and late readings of a task in memory beside their sorted copies.
+    plan = _plan(sensors.sensor_late_updates(spark, small_dir))
+    assert "Join" not in plan
+    assert plan.count("Window ") == 1
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(sensors.sensor_topic_from_timestamp(spark, small_dir))
     assert "GreaterThanOrEqual(msg_time" in plan
