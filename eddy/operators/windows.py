@@ -72,9 +72,14 @@ def time_windows(df: DataFrame, time_col: str, size: str, slide: str | None = No
     )
 
 
-def _pane_windows(panes: DataFrame, size_us: int, slide_us: int) -> DataFrame:
+def _pane_windows(panes: DataFrame, keys: Sequence[str], size_us: int, slide_us: int) -> DataFrame:
     """Expand per-pane partials (``_pane`` = pane start in microseconds) into every
-    window of ``size_us`` sliding by ``slide_us`` that contains the pane."""
+    window of ``size_us`` sliding by ``slide_us`` that contains the pane.
+
+    The copies go straight to the task of their window.  Panes of one window lie
+    in different tasks, so combining copies before that shuffle would hold all
+    of a task's copies in memory and merge next to none.
+    """
     n = size_us // slide_us
     first = F.col("_pane") - F.lit(size_us - slide_us)
     starts = F.explode(F.sequence(first, F.col("_pane"), F.lit(slide_us)))
@@ -83,6 +88,7 @@ def _pane_windows(panes: DataFrame, size_us: int, slide_us: int) -> DataFrame:
         .withColumn("window_start", F.timestamp_micros("_ws"))
         .withColumn("window_end", F.timestamp_micros(F.col("_ws") + F.lit(size_us)))
         .drop("_ws", "_pane")
+        .repartition(*keys, "window_start")
     ) if n > 1 else panes
 
 
@@ -118,7 +124,7 @@ def window_min_last(df: DataFrame, keys: Sequence[str], value_col: str, time_col
         )
         merged = windowed
     else:
-        merged = _pane_windows(panes, size_us, slide_us).groupBy(*keys, "window_start", "window_end").agg(
+        merged = _pane_windows(panes, keys, size_us, slide_us).groupBy(*keys, "window_start", "window_end").agg(
             F.max("_nan").alias("_nan"), F.min("_min").alias("_min"), F.max("_last").alias("_last"),
             F.sum("_n").alias("_n"),
         )
@@ -147,7 +153,7 @@ def window_sum(df: DataFrame, keys: Sequence[str], value_col: str, time_col: str
             .drop("_pane")
         )
     else:
-        merged = _pane_windows(panes, size_us, slide_us).groupBy(*keys, "window_start", "window_end").agg(
+        merged = _pane_windows(panes, keys, size_us, slide_us).groupBy(*keys, "window_start", "window_end").agg(
             F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"),
         )
     return merged.select(*keys, "window_start", "window_end", F.col("_sum").cast("bigint").alias("total"),

@@ -42,6 +42,16 @@ def test_window_aggregates_combine_before_the_shuffle(spark, small_dir):
     assert re.search(r"HashAggregate\(keys=\[sensor_id.*partial_", plan, re.S) or "partial_" in plan
 
 
+@pytest.mark.parametrize("job", [sensors.sensor_sliding_min, tallies.tally_sliding_sum])
+def test_copies_for_sliding_windows_are_not_gathered_before_the_shuffle(spark, small_dir, job):
+    # The plan's first line is its last step.
+    steps = _plan(job(spark, small_dir)).splitlines()
+    copies = next(i for i, step in enumerate(steps) if "Generate explode(sequence(" in step)
+    shuffle = max(i for i, step in enumerate(steps[:copies]) if "Exchange hashpartitioning" in step)
+    assert not re.search("Aggregate|Sort ", "\n".join(steps[shuffle:copies]))
+    assert sum("Exchange" in step for step in steps) == 2
+
+
 def test_late_updates_need_no_join(spark, small_dir):
     # A join would hold on-time results and late readings of a task in memory beside their sorted copies.
     plan = _plan(sensors.sensor_late_updates(spark, small_dir))
